@@ -69,8 +69,10 @@ def correct_signs(df: DataFrame) -> DataFrame:
     """
     q, s = F.col("quantity"), F.col("spend")
     differs = s.isNotNull() & (F.signum(s) != F.signum(q))
-    return (df.withColumn("spend", F.when(differs, F.abs(s) * F.signum(q) + F.lit(0.0)).otherwise(s))
-              .withColumn("is_sign_corrected", F.coalesce(differs, F.lit(False))))
+    return df.withColumns({
+        "spend": F.when(differs, F.abs(s) * F.signum(q) + F.lit(0.0)).otherwise(s),
+        "is_sign_corrected": F.coalesce(differs, F.lit(False)),
+    })
 
 
 TYPED_TRANSACTION_COLUMNS = ("transaction_id", "client_id", "transaction_date", "hour", "minute",
