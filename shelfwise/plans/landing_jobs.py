@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import AS_OF
-from shelfwise.operators import cleaning, customers, reports, stores
+from pyspark.sql import functions as F
+
+from shelfwise.operators import cleaning, customers, quality, reports, stores
 from shelfwise.sources.landing import read_landed, read_lookup
 from shelfwise.sources.storage import new_run_dir, publish_view, read_table, write_table
 
@@ -49,6 +51,54 @@ class Landing:
         return cleaning.clean_products(self.raw("product_feed"), self.aliases)
 
 
+    def tables(self, as_of: str = AS_OF) -> dict:
+        """The four bronze tables and the four derived tables, lazily, sharing one build time."""
+        built = F.current_timestamp()
+        tx, stores_ = self.transactions, self.stores
+        return {
+            "bronze_transactions": tx,
+            "bronze_clients": self.clients,
+            "bronze_stores": stores_,
+            "bronze_products": self.products,
+            "customer_profile": customers.customer_profile(tx, self.clients, stores_, as_of, built_at=built),
+            "basket_analysis_per_store": stores.basket_analysis_per_store(tx, stores_, built),
+            "product_trend_per_store": stores.product_trend_per_store(tx, self.products, stores_, as_of, built),
+            "nb_clients_per_store": stores.nb_clients_per_store(tx, stores_, built),
+        }
+
+
+BRONZE = ("bronze_transactions", "bronze_clients", "bronze_stores", "bronze_products")
+DERIVED = ("customer_profile", "basket_analysis_per_store", "product_trend_per_store", "nb_clients_per_store")
+LAYER = {"customer_profile": "silver", "basket_analysis_per_store": "gold",
+         "product_trend_per_store": "gold", "nb_clients_per_store": "gold"}
+
+
+def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF) -> tuple[dict, dict]:
+    """Write the bronze tables, then the derived tables from the written bronze files.
+
+    Returns the stored DataFrames and their paths, keyed by table name.
+    """
+    land = Landing(spark, root)
+    paths, stored = {}, {}
+    bronze = {"bronze_transactions": land.transactions, "bronze_clients": land.clients,
+              "bronze_stores": land.stores, "bronze_products": land.products}
+    for name, df in bronze.items():
+        paths[name] = write_table(df, f"{run_dir}/bronze/{name}")
+        stored[name] = publish_view(read_table(spark, paths[name]), name)
+    tx, clients_, stores_, products_ = (stored[n] for n in BRONZE)
+    built = F.current_timestamp()
+    derived = {
+        "customer_profile": customers.customer_profile(tx, clients_, stores_, as_of, built_at=built),
+        "basket_analysis_per_store": stores.basket_analysis_per_store(tx, stores_, built),
+        "product_trend_per_store": stores.product_trend_per_store(tx, products_, stores_, as_of, built),
+        "nb_clients_per_store": stores.nb_clients_per_store(tx, stores_, built),
+    }
+    for name, df in derived.items():
+        paths[name] = write_table(df, f"{run_dir}/{LAYER[name]}/{name}")
+        stored[name] = publish_view(read_table(spark, paths[name]), name)
+    return stored, paths
+
+
 def _store(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str) -> DataFrame:
     """Write ``df`` to a fresh run folder of ``job`` and return the stored rows."""
     path = write_table(df, f"{new_run_dir(spark, job)}/{layer}/{name}")
@@ -245,3 +295,95 @@ def top_stores_by_clients(spark: SparkSession, root: str) -> DataFrame:
 def trend_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored trend rows per direction."""
     return reports.trend_distribution(product_trend_per_store(spark, root))
+
+
+# Data checks ---------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values repeated in the tables declared unique."""
+    return quality.unique_keys_report(Landing(spark, root).tables())
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts per declared not-null column."""
+    return quality.not_null_report(Landing(spark, root).tables(), AS_OF)
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared lists."""
+    return quality.accepted_values_report(Landing(spark, root).tables())
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign key values without a parent row."""
+    return quality.relationships_report(Landing(spark, root).tables())
+
+
+def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Negative values in store KPI measures declared non-negative."""
+    return quality.non_negative_report(Landing(spark, root).tables())
+
+
+def check_sign_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned lines whose quantity and spend have opposite signs."""
+    return quality.check_corrected_signs(Landing(spark, root).transactions)
+
+
+def check_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction and purchase dates before 2020 or after the day after ``AS_OF``."""
+    return quality.date_range_report(Landing(spark, root).tables(), AS_OF)
+
+
+def check_rfm_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with a score outside 1 to 5."""
+    return quality.check_rfm_bounds(Landing(spark, root).tables()["customer_profile"])
+
+
+def check_loyalty_range(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose loyalty share lies outside 0 to 100."""
+    return quality.check_loyalty_range(Landing(spark, root).tables()["customer_profile"])
+
+
+def check_basket_min_max(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose minimum basket size exceeds the maximum."""
+    return quality.check_basket_min_max(Landing(spark, root).tables()["basket_analysis_per_store"])
+
+
+def check_windows_monotonic(spark: SparkSession, root: str) -> DataFrame:
+    """Store-product rows whose trailing windows are not nested."""
+    return quality.check_windows_monotonic(Landing(spark, root).tables()["product_trend_per_store"])
+
+
+def check_clients_le_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Stores with more distinct clients than distinct transactions."""
+    return quality.check_clients_le_transactions(Landing(spark, root).tables()["nb_clients_per_store"])
+
+
+def check_ratio_consistent(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose stored transactions-per-client ratio disagrees with the recomputed one."""
+    return quality.check_ratio_consistent(Landing(spark, root).tables()["nb_clients_per_store"])
+
+
+def check_orphan_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Store ids used in a gold table that no bronze store row has."""
+    t = Landing(spark, root).tables()
+    return quality.check_orphan_stores([t[n] for n in quality.GOLD_TABLES], t["bronze_stores"])
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores every table, runs all declared checks, stores and returns the report."""
+    run_dir = new_run_dir(spark, "quality_report")
+    stored, _ = build_all(spark, root, run_dir)
+    report = quality.quality_report(spark, stored, AS_OF)
+    path = write_table(report.orderBy("position"), f"{run_dir}/checks/quality_report")
+    return read_table(spark, path).orderBy("position").drop("position")
+
+
+def gold_outputs_present(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the gold tables and reports, per table, its row count and whether it is present."""
+    run_dir = new_run_dir(spark, "gold_outputs_present")
+    _, paths = build_all(spark, root, run_dir)
+    report = quality.outputs_present(spark, {n: paths[n] for n in quality.GOLD_TABLES})
+    if report.where(~report["present"]).limit(1).count():
+        raise RuntimeError("a gold table is missing or empty")
+    return report
