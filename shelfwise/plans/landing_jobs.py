@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise import AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, customers, quality, reports, stores
+from shelfwise.operators import cleaning, customers, dimensions, history, monitoring, quality, reports, stores
 from shelfwise.sources.landing import read_landed, read_lookup
 from shelfwise.sources.storage import new_run_dir, publish_view, read_table, write_table
 
@@ -387,3 +387,75 @@ def gold_outputs_present(spark: SparkSession, root: str) -> DataFrame:
     if report.where(~report["present"]).limit(1).count():
         raise RuntimeError("a gold table is missing or empty")
     return report
+
+
+# Feed monitoring -----------------------------------------------------------
+
+def unmapped_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized brands missing from the alias seed."""
+    return monitoring.unmapped_brands(read_landed(spark, root, "product_feed"), read_lookup(spark, root))
+
+
+def store_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw store type spellings and what they normalize to."""
+    return monitoring.store_type_variants(read_landed(spark, root, "store_feed"))
+
+
+def date_format_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per transaction drop and date form."""
+    return monitoring.date_format_mix(read_landed(spark, root, "tx_feed"))
+
+
+def id_format_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Non-integer id values per drop and id column."""
+    feeds = {t: read_landed(spark, root, t) for t in monitoring.ID_COLUMNS}
+    return monitoring.id_format_drift(feeds)
+
+
+def drop_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and sale-date span per transaction drop."""
+    return monitoring.drop_lateness(read_landed(spark, root, "tx_feed"), read_landed(spark, root, "drop_log"))
+
+
+def duplicate_lines_by_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Reloaded rows and resent lines per transaction drop."""
+    return monitoring.duplicate_lines_by_drop(read_landed(spark, root, "tx_feed"))
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drops whose header lacks or adds columns."""
+    return monitoring.feed_schema_drift(read_landed(spark, root, "drop_log"))
+
+
+def monthly_segment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Clients and spend per segment at each month end from 2025-01-31 to 2026-03-31."""
+    return history.monthly_segment_history(Landing(spark, root).transactions)
+
+
+# Dimensions ----------------------------------------------------------------
+
+VERSION_COLUMNS = ("drop_id", "line_no", "loaded_at")
+
+
+def _dimension(spark: SparkSession, rows: DataFrame, name: str, key: str, attributes) -> DataFrame:
+    stored = _store(spark, dimensions.latest_versions(rows, key, attributes), name, "dimensions", name)
+    return dimensions.public_columns(stored, key, attributes)
+
+
+def client_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current client dimension merged from every client drop."""
+    rows = cleaning.clean_clients(read_landed(spark, root, "client_feed"), keep=VERSION_COLUMNS)
+    return _dimension(spark, rows, "client_dimension", "client_id", dimensions.CLIENT_ATTRIBUTES)
+
+
+def product_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current product dimension, with canonical brands, merged from every product drop."""
+    rows = cleaning.clean_products(read_landed(spark, root, "product_feed"), read_lookup(spark, root),
+                                   keep=VERSION_COLUMNS)
+    return _dimension(spark, rows, "product_dimension", "product_id", dimensions.PRODUCT_ATTRIBUTES)
+
+
+def store_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current store dimension merged from every store drop."""
+    rows = cleaning.clean_stores(read_landed(spark, root, "store_feed"), keep=VERSION_COLUMNS)
+    return _dimension(spark, rows, "store_dimension", "store_id", dimensions.STORE_ATTRIBUTES)
