@@ -73,3 +73,4 @@ FROM (SELECT store_id, count(DISTINCT transaction_id) AS current_transactions,
              count(transaction_id) AS legacy_transactions, count(DISTINCT client_id) AS clients,
              {sql_mean('quantity')} AS mean_quantity
       FROM bronze_transactions GROUP BY store_id) a"""
+

@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise import AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, customers, dimensions, history, monitoring, quality, reports, stores
+from shelfwise.operators import (
+    cleaning,
+    customers,
+    dimensions,
+    history,
+    layout,
+    monitoring,
+    quality,
+    reports,
+    stores,
+)
 from shelfwise.sources.landing import read_landed, read_lookup
 from shelfwise.sources.storage import new_run_dir, publish_view, read_table, write_table
 
@@ -459,3 +469,51 @@ def store_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current store dimension merged from every store drop."""
     rows = cleaning.clean_stores(read_landed(spark, root, "store_feed"), keep=VERSION_COLUMNS)
     return _dimension(spark, rows, "store_dimension", "store_id", dimensions.STORE_ATTRIBUTES)
+
+
+# Table layout --------------------------------------------------------------
+
+ZORDER_POLICY = {
+    "customer_profile": ("client_id", "rfm_segment", "customer_status"),
+    "product_trend_per_store": ("store_id", "product_id", "trend_direction"),
+    "basket_analysis_per_store": ("store_id", "store_type"),
+    "nb_clients_per_store": ("store_id", "store_type"),
+}
+
+
+def compact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction feed rewritten into files of at most one million rows, read back."""
+    target = f"{new_run_dir(spark, 'compact_table')}/tx_feed"
+    return layout.compact(spark, f"{root.rstrip('/')}/tx_feed.parquet", target)
+
+
+def zorder_table(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze transactions clustered on store, product and date, read back."""
+    target = f"{new_run_dir(spark, 'zorder_table')}/bronze_transactions"
+    return layout.zorder(spark, Landing(spark, root).transactions, target,
+                         ("store_id", "product_id", "transaction_date"))
+
+
+def partition_transactions_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze transactions written with one folder per day, read back with ``partition_date``."""
+    target = f"{new_run_dir(spark, 'partition_transactions_by_date')}/bronze_transactions"
+    return layout.partition_by_date(spark, Landing(spark, root).transactions, target, "day")
+
+
+def weekly_table_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster the customer and three store KPI tables on their policy columns.
+
+    Each table is rewritten to a new path; its view is switched to the new
+    files only when they hold exactly the source rows.
+    """
+    run_dir = new_run_dir(spark, "weekly_table_layout")
+    stored, _ = build_all(spark, root, f"{run_dir}/source")
+    results = []
+    for name, columns in ZORDER_POLICY.items():
+        source = stored[name]
+        rewritten = layout.zorder(spark, source, f"{run_dir}/clustered/{name}", columns)
+        ok = layout.same_rows(source, rewritten)
+        if ok:
+            publish_view(rewritten, name)
+        results.append((name, source.count(), rewritten.count(), ok))
+    return spark.createDataFrame(results, "table_name string, rows_before bigint, rows_after bigint, same_rows boolean")
