@@ -1,55 +1,3 @@
-"""Shared fixtures: one local Spark session and the folder of landed test tables.
+from spark_fixtures import data_root, medium_root, odd_root, small_root, spark
 
-The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
-"""
-
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = (SparkSession.builder.master("local[4]")
-               .appName("shelfwise-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.driver.memory", "6g"))
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shelfwise-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def small_root() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_root() -> str:
-    """The small table set with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture(scope="session")
-def medium_root() -> str:
-    return os.path.join(data_root(), "sf0.01")
+__all__ = ["data_root", "medium_root", "odd_root", "small_root", "spark"]
