@@ -44,17 +44,22 @@ def normalize_label(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
+def _all_digits(t: Column) -> Column:
+    """True for a non-empty string of ASCII digits (a character map, cheaper than a regex)."""
+    return (F.length(t) > 0) & (F.translate(t, "0123456789", "") == "")
+
+
 def parse_id(c: Column | str) -> Column:
     """bigint from digits optionally followed by '.0'; anything else is NULL."""
     t = F.trim(_col(c))
-    digits = F.regexp_replace(t, r"\.0$", "")
-    return F.when(t.rlike(ID_PATTERN), digits.try_cast("bigint"))
+    digits = F.when(t.endswith(".0"), F.substring(t, F.lit(1), F.length(t) - 2)).otherwise(t)
+    return F.when(_all_digits(digits), digits.try_cast("bigint"))
 
 
 def parse_int(c: Column | str) -> Column:
     """int from plain digits, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+    return F.when(_all_digits(t), t.try_cast("int"))
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -71,10 +76,28 @@ def _parse_form(t: Column, shape: str, pattern: str) -> Column:
     return F.when(t.rlike(shape), parsed)
 
 
+def _date_form_index(t: Column) -> Column:
+    """Which accepted form a trimmed date can only be, judged by its separators.
+
+    The four shapes never overlap ('/' only in dmy, 'T' only in iso_time, a
+    dash after four leading digits only in ymd), so testing the one candidate
+    form gives the same result as trying all four in order.
+    """
+    return (F.when(F.instr(t, "/") > 0, F.lit(1))
+             .when(F.instr(t, "T") > 0, F.lit(3))
+             .when(F.substring(t, 5, 1) == "-", F.lit(0))
+             .otherwise(F.lit(2)))
+
+
 def parse_date(c: Column | str) -> Column:
     """Date from the first accepted form that yields a real calendar date, else NULL."""
     t = F.trim(_col(c))
-    return F.coalesce(*[_parse_form(t, shape, pattern) for _, shape, pattern in DATE_FORMS])
+    form = _date_form_index(t)
+    expr = None
+    for i, (_, shape, pattern) in enumerate(DATE_FORMS):
+        parsed = _parse_form(t, shape, pattern)
+        expr = F.when(form == i, parsed) if expr is None else expr.when(form == i, parsed)
+    return expr
 
 
 def classify_date(c: Column | str) -> Column:

@@ -13,9 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("tx_feed", "client_feed", "product_feed", "store_feed")
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from the landing folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_landed(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read landed table ``name`` from the landing folder ``root``.
+
+    Parsing the text feeds is the costly part of every job.  A feed that
+    scans in fewer splits than the cluster has cores (a small folder written
+    as a few large row groups) is first hash-partitioned over the cores on
+    its file line key ``(drop_id, line_no)``, which needs no sort and keeps a
+    retried task's input identical; a large feed already scans in many
+    splits and is read as it is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread and name in FEED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "drop_id", "line_no")
+    return df
 
 
 def read_lookup(spark: SparkSession, root: str) -> DataFrame:
