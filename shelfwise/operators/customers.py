@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise import AS_OF
-from shelfwise.functions import exact_mean, exact_sum, round_half_away
+from shelfwise.functions import round_half_away, safe_divide
+from shelfwise.functions.numeric import EXACT
 from shelfwise.operators import rules as R
 from shelfwise.operators.joins import join_dimension
 
@@ -27,21 +28,39 @@ CUSTOMER_COLUMNS = (
 )
 
 
+def client_store_transactions(tx: DataFrame) -> DataFrame:
+    """Lines folded to one row per (client, store, transaction) with exact partial measures.
+
+    Every client measure (and the store visits) derives from these rows, so a
+    customer build scans and parses the lines once and shuffles about one row
+    per basket; the fold itself runs map-side.
+    """
+    return tx.groupBy("client_id", "store_id", "transaction_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast(EXACT)).alias("quantity"),
+        F.count("quantity").alias("quantity_lines"),
+        F.sum(F.col("spend").cast(EXACT)).alias("spend"),
+        F.max("transaction_date").alias("last_date"),
+        F.min("transaction_date").alias("first_date"),
+    )
+
+
 def _metric_aggs(variant: str) -> dict:
-    """Aggregate expressions per client for one rule set."""
+    """Aggregate expressions per client over ``client_store_transactions`` rows for one rule set."""
+    mean_qty = safe_divide(F.sum("quantity").cast("double"), F.sum("quantity_lines"))
     if variant == "current":
         frequency = F.countDistinct("transaction_id")
-        monetary = exact_sum("spend")
-        avg_qty = round_half_away(exact_mean("quantity"), 2)
+        monetary = F.sum("spend").cast("double")
+        avg_qty = round_half_away(mean_qty, 2)
     elif variant == "legacy":
-        frequency = F.count("transaction_id")
-        monetary = exact_sum("quantity")
-        avg_qty = exact_mean("quantity")
+        frequency = F.sum(F.when(F.col("transaction_id").isNotNull(), F.col("lines")).otherwise(0))
+        monetary = F.sum("quantity").cast("double")
+        avg_qty = mean_qty
     else:
         raise ValueError(f"unknown variant {variant!r}")
     return {
-        "last_purchase_date": F.max("transaction_date"),
-        "first_purchase_date": F.min("transaction_date"),
+        "last_purchase_date": F.max("last_date"),
+        "first_purchase_date": F.min("first_date"),
         "frequency": frequency.cast("bigint"),
         "monetary_value": monetary,
         "avg_quantity_per_transaction": avg_qty,
@@ -52,15 +71,18 @@ def _recency(as_of: str, last: str = "last_purchase_date") -> Column:
     return F.datediff(F.lit(as_of).cast("date"), F.col(last)).cast("bigint")
 
 
-def rfm_metrics(tx: DataFrame, as_of: str = AS_OF, variant: str = "current") -> DataFrame:
+def rfm_metrics(tx: DataFrame, as_of: str = AS_OF, variant: str = "current",
+                folded: DataFrame | None = None) -> DataFrame:
     """Per client: recency in days, frequency, monetary value, first and last date, mean quantity.
 
     ``current`` counts distinct transactions and sums spend, with the mean
     quantity rounded to 2 decimals; ``legacy`` counts lines and sums quantity,
-    unrounded.
+    unrounded.  ``folded`` may pass ``client_store_transactions(tx)`` when the
+    caller already built it.
     """
+    base = folded if folded is not None else client_store_transactions(tx)
     aggs = _metric_aggs(variant)
-    agg = tx.groupBy("client_id").agg(*[e.alias(n) for n, e in aggs.items()])
+    agg = base.groupBy("client_id").agg(*[e.alias(n) for n, e in aggs.items()])
     return agg.select(
         "client_id", _recency(as_of).alias("recency_days"),
         "frequency", "monetary_value", "first_purchase_date", "last_purchase_date",
@@ -82,20 +104,21 @@ def rfm_scores(metrics: DataFrame, rules: R.RfmRules = R.CURRENT) -> DataFrame:
     })
 
 
-def store_visits(tx: DataFrame) -> DataFrame:
+def store_visits(tx: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """Line count and quantity per client and store."""
-    return tx.groupBy("client_id", "store_id").agg(
-        F.count(F.lit(1)).alias("lines"), exact_sum("quantity").alias("quantity"))
+    base = folded if folded is not None else client_store_transactions(tx)
+    return base.groupBy("client_id", "store_id").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").cast("double").alias("quantity"))
 
 
-def primary_store(tx: DataFrame) -> DataFrame:
+def primary_store(tx: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """Each client's most used store, its line count, and the share of the client's lines there.
 
     Ties on line count go to the larger quantity, then the lower store id (a
     NULL store loses).  The client total is a window sum taken before the top
     row is kept, so the share is a real share of all the client's lines.
     """
-    visits = store_visits(tx)
+    visits = store_visits(tx, folded)
     by_client = Window.partitionBy("client_id")
     ranked = Window.partitionBy("client_id").orderBy(
         F.col("lines").desc(), F.col("quantity").desc_nulls_last(), F.col("store_id").asc_nulls_last())
@@ -115,11 +138,16 @@ def customer_profile(tx: DataFrame, clients: DataFrame, stores: DataFrame, as_of
     """The customer table: RFM measures and scores, identity, primary store and audit times.
 
     Dimension rows are not merged: a client with k client rows and a primary
-    store with m store rows gives k * m rows.
+    store with m store rows gives k * m rows.  Needs a checkpoint folder on
+    shared storage (``spark.checkpoint.dir``).
     """
     rules = R.RULES[variant]
-    scored = rfm_scores(rfm_metrics(tx, as_of, variant), rules)
-    primary = primary_store(tx)
+    # Both the client measures and the store ranking read the fold; a reliable
+    # checkpoint (in the session's checkpoint folder) computes it once instead
+    # of scanning and parsing the lines for each branch.
+    folded = client_store_transactions(tx).checkpoint()
+    scored = rfm_scores(rfm_metrics(tx, as_of, variant, folded), rules)
+    primary = primary_store(tx, folded)
     if variant == "legacy":
         primary = primary.withColumn("store_loyalty_score", F.col("store_loyalty_score").cast("decimal(5,2)"))
     identity = clients.select(
@@ -158,8 +186,8 @@ def segment_comparison(tx: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """
     current, legacy = _metric_aggs("current"), _metric_aggs("legacy")
     names = ("frequency", "monetary_value")
-    agg = tx.groupBy("client_id").agg(
-        F.max("transaction_date").alias("last_purchase_date"),
+    agg = client_store_transactions(tx).groupBy("client_id").agg(
+        F.max("last_date").alias("last_purchase_date"),
         *[current[n].alias(n) for n in names],
         *[legacy[n].alias("legacy_" + n) for n in names],
     )

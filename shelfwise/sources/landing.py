@@ -12,18 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("tx_feed", "client_feed", "product_feed", "store_feed")
 
+_LINE = "drop_id bigint, line_no int, loaded_at timestamp"
+# Declared schemas of the landed tables: feed values stay text until cleaning types them.
+LANDED_SCHEMAS = {
+    "tx_feed": "transaction_id string, client_id string, date string, hour string, minute string, "
+               "product_id string, quantity string, spend string, store_id string, " + _LINE,
+    "client_feed": "id string, name string, job string, email string, account_id string, " + _LINE,
+    "product_feed": "id string, ean string, brand string, description string, " + _LINE,
+    "store_feed": "id string, latlng string, opening string, closing string, type string, latitude string, "
+                  "longitude string, " + _LINE,
+    "brand_aliases": "brand_alias string, canonical_brand string",
+    "drop_log": "drop_id bigint, feed string, file_name string, header array<string>, arrived_at timestamp",
+}
+
 
 def read_landed(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read landed table ``name`` from the landing folder ``root``.
 
-    Parsing the text feeds is the costly part of every job.  A feed that
+    Known tables are read with their declared schema (no inference pass; a
+    column absent from the files reads as NULL).  Parsing the text feeds is
+    the costly part of every job.  A feed that
     scans in fewer splits than the cluster has cores (a small folder written
     as a few large row groups) is first hash-partitioned over the cores on
     its file line key ``(drop_id, line_no)``, which needs no sort and keeps a
     retried task's input identical; a large feed already scans in many
     splits and is read as it is.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(LANDED_SCHEMAS[name]) if name in LANDED_SCHEMAS else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread and name in FEED_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
