@@ -16,6 +16,7 @@ from shelfwise.functions import round_half_away, safe_divide
 from shelfwise.functions.numeric import EXACT
 from shelfwise.operators import rules as R
 from shelfwise.operators.joins import join_dimension
+from shelfwise.sources.storage import reuse
 
 CUSTOMER_COLUMNS = (
     "client_id", "client_name", "client_job", "client_email", "account_id",
@@ -138,14 +139,14 @@ def customer_profile(tx: DataFrame, clients: DataFrame, stores: DataFrame, as_of
     """The customer table: RFM measures and scores, identity, primary store and audit times.
 
     Dimension rows are not merged: a client with k client rows and a primary
-    store with m store rows gives k * m rows.  Needs a checkpoint folder on
-    shared storage (``spark.checkpoint.dir``).
+    store with m store rows gives k * m rows.  With a checkpoint folder on
+    shared storage (``spark.checkpoint.dir``) the lines are scanned once.
     """
     rules = R.RULES[variant]
     # Both the client measures and the store ranking read the fold; a reliable
-    # checkpoint (in the session's checkpoint folder) computes it once instead
-    # of scanning and parsing the lines for each branch.
-    folded = client_store_transactions(tx).checkpoint()
+    # checkpoint computes it once instead of scanning and parsing the lines for
+    # each branch.
+    folded = reuse(client_store_transactions(tx))
     scored = rfm_scores(rfm_metrics(tx, as_of, variant, folded), rules)
     primary = primary_store(tx, folded)
     if variant == "legacy":

@@ -65,3 +65,11 @@ def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, run
     stored = read_table(spark, path)
     publish_view(stored, f"{layer}_{name}")
     return stored
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers: a reliable checkpoint when the session has a
+    checkpoint folder (shared storage, survives executor loss), else ``df`` as it is."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df
