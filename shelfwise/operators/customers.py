@@ -208,38 +208,43 @@ def segment_comparison(tx: DataFrame, as_of: str = AS_OF) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("client_count")))
 
 
-def quintile_scores(metrics: DataFrame, relative_error: float = 0.001) -> DataFrame:
-    """Scores 1 to 5 by approximate quintile of recency, frequency and monetary value.
+QUINTILE_MEASURES = ("recency_days", "frequency", "monetary_value")
+
 
-    Cut points are the 20/40/60/80th approximate percentiles over clients with a
-    value; a score is 1 plus the number of cut points at or below the value
-    (reversed for recency, so the most recent clients score 5).  NULL scores 1.
-    The four cut points per measure are one small aggregate row, read once.
+def quintile_cuts(metrics: DataFrame, relative_error: float = 0.001) -> dict:
+    """The 20/40/60/80th approximate percentiles of each measure over clients with a value.
+
+    One small aggregate row (four numbers per measure), read once.
     """
     clients = metrics.where(F.col("client_id").isNotNull())
     accuracy = int(round(1.0 / relative_error))
     probs = [0.2, 0.4, 0.6, 0.8]
-    measures = ("recency_days", "frequency", "monetary_value")
     row = clients.agg(*[
-        F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(m) for m in measures
+        F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(m) for m in QUINTILE_MEASURES
     ]).first()
+    return {m: list(row[m] or []) for m in QUINTILE_MEASURES}
+
 
-    def rank(m: str) -> Column:
-        cuts = row[m] or []
-        n = sum(F.when(F.col(m) >= F.lit(c), 1).otherwise(0) for c in cuts) if cuts else F.lit(0)
-        return F.lit(1) + n
+def quintile_scores(metrics: DataFrame, relative_error: float = 0.001) -> DataFrame:
+    """Scores 1 to 5 by approximate quintile of recency, frequency and monetary value.
+
+    A score is 1 plus the number of cut points at or below the value, and for
+    recency 5 minus that number, so the most recent clients score 5.  NULL
+    scores 1.
+    """
+    cuts = quintile_cuts(metrics, relative_error)
 
-    def reversed_rank(m: str) -> Column:
-        cuts = row[m] or []
-        n = sum(F.when(F.col(m) >= F.lit(c), 1).otherwise(0) for c in cuts) if cuts else F.lit(0)
-        return F.lit(5) - n
+    def at_or_below(m: str) -> Column:
+        if not cuts[m]:
+            return F.lit(0)
+        return sum(F.when(F.col(m) >= F.lit(c), 1).otherwise(0) for c in cuts[m])
 
     def scored(expr: Column, m: str) -> Column:
         return F.when(F.col(m).isNull(), F.lit(1)).otherwise(expr).cast("int")
 
-    return clients.select(
+    return metrics.where(F.col("client_id").isNotNull()).select(
         "client_id",
-        scored(reversed_rank("recency_days"), "recency_days").alias("recency_q"),
-        scored(rank("frequency"), "frequency").alias("frequency_q"),
-        scored(rank("monetary_value"), "monetary_value").alias("monetary_q"),
+        scored(F.lit(5) - at_or_below("recency_days"), "recency_days").alias("recency_q"),
+        scored(F.lit(1) + at_or_below("frequency"), "frequency").alias("frequency_q"),
+        scored(F.lit(1) + at_or_below("monetary_value"), "monetary_value").alias("monetary_q"),
     )
