@@ -131,3 +131,37 @@ SELECT rfm_segment, primary_store_type, customer_status, count(*) AS client_coun
 FROM customer GROUP BY ALL
 ORDER BY client_count DESC, rfm_segment ASC NULLS LAST, primary_store_type ASC NULLS LAST,
          customer_status ASC NULLS LAST"""
+
+LEGACY_FULL_METRICS_CTE = f"""legacy_full_metrics AS (
+  SELECT client_id,
+         CAST({AS_OF_SQL} - max(transaction_date) AS BIGINT) AS recency_days,
+         CAST(count(transaction_id) AS BIGINT) AS frequency,
+         {sql_sum('quantity')} AS monetary_value,
+         min(transaction_date) AS first_purchase_date,
+         max(transaction_date) AS last_purchase_date,
+         {sql_mean('quantity')} AS avg_quantity_per_transaction
+  FROM bronze_transactions GROUP BY client_id)"""
+
+LEGACY_SCORED_CTE = f"""legacy_scored AS (
+  SELECT *, {LEGACY_SEGMENT.format(r='recency_score', f='frequency_score', m='monetary_score')} AS rfm_segment,
+         {STATUS} AS customer_status, {LIFECYCLE} AS customer_lifecycle_stage,
+         coalesce(frequency > 1, false) AS is_repeat_customer
+  FROM (SELECT *, {_score_at_most('recency_days', (30, 60, 90, 180))} AS recency_score,
+               {_score_at_least('frequency', (20, 10, 5, 2))} AS frequency_score,
+               {_score_at_least('monetary_value', (100, 50, 25, 10))} AS monetary_score
+        FROM legacy_full_metrics) x)"""
+
+# The legacy customer table without its two audit timestamps.
+LEGACY_CUSTOMER_PROFILE_SQL = with_ctes(
+    *TRANSACTIONS, BRONZE_CLIENTS_CTE, BRONZE_STORES_CTE, LEGACY_FULL_METRICS_CTE, LEGACY_SCORED_CTE,
+    PRIMARY_STORE_CTE) + """
+SELECT s.client_id, c.name AS client_name, c.job AS client_job, c.email AS client_email, c.account_id,
+       s.recency_days, s.frequency, s.monetary_value, s.recency_score, s.frequency_score, s.monetary_score,
+       s.rfm_segment, s.customer_status, s.customer_lifecycle_stage, s.is_repeat_customer,
+       s.first_purchase_date, s.last_purchase_date, s.avg_quantity_per_transaction, p.primary_store_id,
+       st.store_type AS primary_store_type, p.primary_store_transaction_count,
+       CAST(p.store_loyalty_score AS DECIMAL(5,2)) AS store_loyalty_score, s.frequency AS total_transactions
+FROM legacy_scored s
+LEFT JOIN primary_store p ON p.client_id = s.client_id
+LEFT JOIN bronze_clients c ON c.client_id = s.client_id
+LEFT JOIN bronze_stores st ON st.store_id = p.primary_store_id"""

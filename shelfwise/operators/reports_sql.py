@@ -59,3 +59,17 @@ LIMIT 10"""
 
 TREND_DISTRIBUTION_SQL = with_ctes(*TRANSACTIONS, BRONZE_STORES_CTE, BRONZE_PRODUCTS_CTE, TREND_CTE) + """
 SELECT trend_direction, count(*) AS count FROM trend GROUP BY trend_direction"""
+
+STORE_HOURLY_TRAFFIC_SQL = with_ctes(*TRANSACTIONS) + f"""
+SELECT store_id, hour, count(*) AS lines,
+       count(DISTINCT (transaction_id, transaction_date)) AS baskets,
+       {sql_sum('quantity')} AS units, {sql_sum('spend')} AS spend
+FROM bronze_transactions GROUP BY store_id, hour"""
+
+PRODUCT_RETURN_RATES_SQL = with_ctes(*TRANSACTIONS) + f"""
+SELECT store_id, product_id, {sql_sum('CASE WHEN quantity > 0 THEN quantity ELSE 0 END')} AS units_sold,
+       {sql_sum('CASE WHEN quantity < 0 THEN -quantity ELSE 0 END')} AS units_returned,
+       count(*) FILTER (WHERE quantity < 0) AS return_lines,
+       {sql_div(sql_sum('CASE WHEN quantity < 0 THEN -quantity ELSE 0 END'),
+                sql_sum('CASE WHEN quantity > 0 THEN quantity ELSE 0 END'))} AS return_rate
+FROM bronze_transactions GROUP BY store_id, product_id"""

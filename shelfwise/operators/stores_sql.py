@@ -74,3 +74,44 @@ FROM (SELECT store_id, count(DISTINCT transaction_id) AS current_transactions,
              {sql_mean('quantity')} AS mean_quantity
       FROM bronze_transactions GROUP BY store_id) a"""
 
+
+# The legacy store tables without their audit timestamp.
+LEGACY_BASKET_ANALYSIS_PER_STORE_SQL = with_ctes(*TRANSACTIONS, BRONZE_STORES_CTE) + f"""
+SELECT b.store_id, s.store_type AS type, s.latitude, s.longitude, s.opening, s.closing,
+       b.avg_basket_size, b.avg_basket_item_count, b.stddev_basket_size, b.min_basket_size, b.max_basket_size,
+       b.total_transactions, b.avg_basket_item_count AS avg_unique_items_per_basket
+FROM (SELECT store_id, {sql_mean('basket_size')} AS avg_basket_size,
+             {sql_mean('items')} AS avg_basket_item_count, stddev_samp(basket_size) AS stddev_basket_size,
+             min(basket_size) AS min_basket_size, max(basket_size) AS max_basket_size,
+             count(transaction_id) AS total_transactions
+      FROM (SELECT store_id, transaction_id, transaction_date, {sql_sum('quantity')} AS basket_size,
+                   count(product_id) AS items
+            FROM bronze_transactions GROUP BY store_id, transaction_id, transaction_date) k
+      GROUP BY store_id) b
+LEFT JOIN bronze_stores s ON s.store_id = b.store_id"""
+
+LEGACY_PRODUCT_TREND_PER_STORE_SQL = with_ctes(*TRANSACTIONS, BRONZE_STORES_CTE, BRONZE_PRODUCTS_CTE) + f"""
+SELECT w.store_id, s.store_type, w.product_id, p.brand, p.ean, w.sales_30d, w.sales_60d, w.sales_90d,
+       w.total_sales_all_time, w.transaction_count,
+       CASE WHEN sales_30d > sales_60d - sales_30d THEN 'Increasing'
+            WHEN sales_30d < sales_60d - sales_30d THEN 'Decreasing' ELSE 'Stable' END AS trend_direction,
+       CASE WHEN sales_60d > 0 AND sales_60d - sales_30d <> 0
+            THEN (sales_30d - (sales_60d - sales_30d)) / (sales_60d - sales_30d) * 100 END AS trend_30d_vs_60d,
+       sales_30d / 30 AS sales_velocity_30d
+FROM (SELECT store_id, product_id,
+             {sql_sum(f"CASE WHEN {AS_OF_SQL} - transaction_date <= 30 THEN quantity ELSE 0 END")} AS sales_30d,
+             {sql_sum(f"CASE WHEN {AS_OF_SQL} - transaction_date <= 60 THEN quantity ELSE 0 END")} AS sales_60d,
+             {sql_sum(f"CASE WHEN {AS_OF_SQL} - transaction_date <= 90 THEN quantity ELSE 0 END")} AS sales_90d,
+             {sql_sum('quantity')} AS total_sales_all_time, count(transaction_id) AS transaction_count
+      FROM bronze_transactions GROUP BY store_id, product_id) w
+LEFT JOIN bronze_products p ON p.product_id = w.product_id
+LEFT JOIN bronze_stores s ON s.store_id = w.store_id"""
+
+LEGACY_NB_CLIENTS_PER_STORE_SQL = with_ctes(*TRANSACTIONS, BRONZE_STORES_CTE) + f"""
+SELECT c.store_id, s.store_type AS type, s.latitude, s.longitude, s.opening, s.closing, c.nb_clients,
+       c.total_transactions, c.total_quantity_sold, c.avg_quantity_per_transaction,
+       {sql_div('c.total_transactions', 'c.nb_clients')} AS avg_transactions_per_client
+FROM (SELECT store_id, count(DISTINCT client_id) AS nb_clients, count(transaction_id) AS total_transactions,
+             {sql_sum('quantity')} AS total_quantity_sold, {sql_mean('quantity')} AS avg_quantity_per_transaction
+      FROM bronze_transactions GROUP BY store_id) c
+LEFT JOIN bronze_stores s ON s.store_id = c.store_id"""

@@ -517,3 +517,15 @@ def weekly_table_layout(spark: SparkSession, root: str) -> DataFrame:
             publish_view(rewritten, name)
         results.append((name, source.count(), rewritten.count(), ok))
     return spark.createDataFrame(results, "table_name string, rows_before bigint, rows_after bigint, same_rows boolean")
+
+
+# Store operations ----------------------------------------------------------
+
+def store_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, baskets, units and spend per store and hour of day."""
+    return reports.store_hourly_traffic(Landing(spark, root).transactions)
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and returned, and the return rate, per store and product."""
+    return reports.product_return_rates(Landing(spark, root).transactions)

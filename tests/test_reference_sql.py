@@ -38,6 +38,14 @@ CASES = [
      reports_sql.BASKET_SUMMARY_BY_STORE_TYPE_SQL),
     ("top_stores_by_clients", jobs.top_stores_by_clients, reports_sql.TOP_STORES_BY_CLIENTS_SQL),
     ("trend_distribution", jobs.trend_distribution, reports_sql.TREND_DISTRIBUTION_SQL),
+    ("legacy_customer_profile", jobs.legacy_customer_profile, customers_sql.LEGACY_CUSTOMER_PROFILE_SQL),
+    ("legacy_basket_analysis_per_store", jobs.legacy_basket_analysis_per_store,
+     stores_sql.LEGACY_BASKET_ANALYSIS_PER_STORE_SQL),
+    ("legacy_product_trend_per_store", jobs.legacy_product_trend_per_store,
+     stores_sql.LEGACY_PRODUCT_TREND_PER_STORE_SQL),
+    ("legacy_nb_clients_per_store", jobs.legacy_nb_clients_per_store, stores_sql.LEGACY_NB_CLIENTS_PER_STORE_SQL),
+    ("store_hourly_traffic", jobs.store_hourly_traffic, reports_sql.STORE_HOURLY_TRAFFIC_SQL),
+    ("product_return_rates", jobs.product_return_rates, reports_sql.PRODUCT_RETURN_RATES_SQL),
 ]
 
 
