@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import AS_OF
 from shelfwise.functions import exact_mean, exact_sum, round_half_away, safe_divide
+from shelfwise.functions.numeric import EXACT
 from shelfwise.operators.joins import join_dimension
 
 STORE_ATTRIBUTES = ("store_type", "latitude", "longitude", "opening", "closing")
@@ -165,25 +166,33 @@ def legacy_product_trend_per_store(tx: DataFrame, products: DataFrame, stores: D
 
 
 def client_counts(tx: DataFrame) -> DataFrame:
-    """Per store: the raw client and transaction counts both rule sets derive from."""
-    return tx.groupBy("store_id").agg(
+    """Per store: the raw client and transaction counts both rule sets derive from.
+
+    Lines are first folded per (store, transaction, client) on the map side,
+    so the two distinct counts shuffle about one row per basket, not one per
+    line.
+    """
+    folded = tx.groupBy("store_id", "transaction_id", "client_id").agg(
+        F.count("transaction_id").alias("_lines"),
+        F.sum(F.col("quantity").cast(EXACT)).alias("_quantity"),
+        F.count("quantity").alias("_quantity_lines"),
+    )
+    return folded.groupBy("store_id").agg(
         F.countDistinct("client_id").alias("nb_clients"),
         F.countDistinct("transaction_id").alias("distinct_transactions"),
-        F.count("transaction_id").alias("transaction_lines"),
-        exact_sum("quantity").alias("total_quantity"),
-        exact_mean("quantity").alias("mean_quantity"),
+        F.sum("_lines").alias("transaction_lines"),
+        F.sum("_quantity").cast("double").alias("total_quantity"),
+        safe_divide(F.sum("_quantity").cast("double"), F.sum("_quantity_lines")).alias("mean_quantity"),
     )
 
 
 def nb_clients_per_store(tx: DataFrame, stores: DataFrame, built_at: Column | None = None) -> DataFrame:
     """Per store: distinct clients and transactions, quantity totals, transactions per client."""
-    per_store = tx.groupBy("store_id").agg(
-        F.countDistinct("client_id").alias("nb_clients"),
-        F.countDistinct("transaction_id").alias("total_transactions"),
-        exact_sum("quantity").alias("total_quantity"),
-        round_half_away(exact_mean("quantity"), 2).alias("avg_quantity"),
-    ).withColumn("avg_transactions_per_client",
-                 round_half_away(safe_divide(F.col("total_transactions"), F.col("nb_clients")), 2))
+    per_store = client_counts(tx).select(
+        "store_id", "nb_clients", F.col("distinct_transactions").alias("total_transactions"), "total_quantity",
+        round_half_away(F.col("mean_quantity"), 2).alias("avg_quantity"),
+        round_half_away(safe_divide(F.col("distinct_transactions"), F.col("nb_clients")), 2)
+        .alias("avg_transactions_per_client"))
     joined = join_dimension(per_store, store_attributes(stores), "store_id", "left")
     return joined.select(
         "store_id", "nb_clients", "total_transactions", "total_quantity", "avg_quantity",
@@ -193,12 +202,11 @@ def nb_clients_per_store(tx: DataFrame, stores: DataFrame, built_at: Column | No
 
 def legacy_nb_clients_per_store(tx: DataFrame, stores: DataFrame, built_at: Column | None = None) -> DataFrame:
     """The client-count table under the older rules: transactions count lines, nothing rounded."""
-    per_store = tx.groupBy("store_id").agg(
-        F.countDistinct("client_id").alias("nb_clients"),
-        F.count("transaction_id").alias("total_transactions"),
-        exact_sum("quantity").alias("total_quantity_sold"),
-        exact_mean("quantity").alias("avg_quantity_per_transaction"),
-    ).withColumn("avg_transactions_per_client", safe_divide(F.col("total_transactions"), F.col("nb_clients")))
+    per_store = client_counts(tx).select(
+        "store_id", "nb_clients", F.col("transaction_lines").alias("total_transactions"),
+        F.col("total_quantity").alias("total_quantity_sold"),
+        F.col("mean_quantity").alias("avg_quantity_per_transaction"),
+        safe_divide(F.col("transaction_lines"), F.col("nb_clients")).alias("avg_transactions_per_client"))
     joined = join_dimension(per_store, store_attributes(stores, "type"), "store_id", "left")
     return joined.select(
         "store_id", "type", "latitude", "longitude", "opening", "closing", "nb_clients",
