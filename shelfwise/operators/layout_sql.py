@@ -36,3 +36,8 @@ LEGACY_FULL_BUILD_SQL = _ALL + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {cte}" for name, cte in (
         ("legacy_customer_profile", "customer"), ("legacy_basket_analysis_per_store", "basket_analysis"),
         ("legacy_product_trend_per_store", "trend"), ("legacy_nb_clients_per_store", "nb_clients")))
+
+GOLD_OUTPUTS_PRESENT_SQL = _ALL + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) > 0 AS present FROM {cte}"
+    for name, cte in (("basket_analysis_per_store", "basket_analysis"), ("product_trend_per_store", "trend"),
+                      ("nb_clients_per_store", "nb_clients")))

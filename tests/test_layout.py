@@ -101,6 +101,7 @@ def test_builds_match_reference_counts(spark, small_root):
 
     assert_same_rows(builds.daily_full_build(spark, small_root), small_root, layout_sql.DAILY_FULL_BUILD_SQL)
     assert_same_rows(builds.legacy_full_build(spark, small_root), small_root, layout_sql.LEGACY_FULL_BUILD_SQL)
+    assert_same_rows(jobs.gold_outputs_present(spark, small_root), small_root, layout_sql.GOLD_OUTPUTS_PRESENT_SQL)
 
 
 def test_daily_gate_fails_on_error_checks(spark, small_root):
