@@ -112,3 +112,13 @@ def test_daily_gate_fails_on_error_checks(spark, small_root):
 
     with pytest.raises(QualityGateError):
         builds.daily_full_build(spark, small_root, fail_on_error=True)
+
+
+def test_rank_below_matches_counting(spark):
+    import bisect
+
+    cuts = [1.0, 2.0, 2.0, 5.0, 9.0]
+    values = [0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 9.0, 10.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(layout.rank_below(F.col("v"), cuts)).collect()]
+    assert got == [bisect.bisect_left(cuts, v) for v in values]
