@@ -60,3 +60,27 @@ def monthly_segment_history(tx: DataFrame, first: str = "2025-01-31", last: str
     labelled = measures.select("as_of", R.segment(r, f, m, rules).alias("rfm_segment"), "monetary")
     return labelled.groupBy("as_of", "rfm_segment").agg(
         F.count(F.lit(1)).alias("clients"), F.sum("monetary").cast("double").alias("monetary"))
+
+
+def client_cohort_retention(tx: DataFrame) -> DataFrame:
+    """Clients per first-purchase month, and how many of them bought in each later month.
+
+    Only dated lines of identified clients count.  Lines reduce to one row
+    per (client, month) before anything is joined, and the cohort of each
+    client is a per-client aggregate of those rows, so both sides of the join
+    are already grouped by client.
+    """
+    months = (tx.where(F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull())
+                .groupBy("client_id", F.trunc("transaction_date", "month").alias("activity_month"))
+                .agg(F.count(F.lit(1)).alias("_lines")))
+    cohorts = months.groupBy("client_id").agg(F.min("activity_month").alias("cohort_month"))
+    active = months.join(cohorts, "client_id").groupBy("cohort_month", "activity_month").agg(
+        F.count(F.lit(1)).alias("active_clients"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_clients"))
+    out = active.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month", "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since_first"),
+        "cohort_clients", "active_clients",
+        (F.col("active_clients") / F.col("cohort_clients")).alias("retention"),
+    )

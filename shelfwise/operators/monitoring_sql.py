@@ -147,3 +147,15 @@ FROM (SELECT *, {_score('recency_days', (30, 60, 90, 180), True)} AS r,
              {_score('frequency', (20, 10, 5, 2), False)} AS f,
              {_score('monetary_value', (200, 130, 80, 40), False)} AS m FROM metrics) s
 GROUP BY ALL"""
+
+CLIENT_COHORT_RETENTION_SQL = with_ctes(*TRANSACTIONS) + """
+, months AS (SELECT DISTINCT client_id, CAST(date_trunc('month', transaction_date) AS DATE) AS activity_month
+             FROM bronze_transactions WHERE client_id IS NOT NULL AND transaction_date IS NOT NULL),
+cohorts AS (SELECT client_id, min(activity_month) AS cohort_month FROM months GROUP BY client_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_clients FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, m.activity_month,
+       CAST(datediff('month', c.cohort_month, m.activity_month) AS INTEGER) AS months_since_first,
+       s.cohort_clients, count(*) AS active_clients,
+       CAST(count(*) AS DOUBLE) / s.cohort_clients AS retention
+FROM months m JOIN cohorts c USING (client_id) JOIN sizes s USING (cohort_month)
+GROUP BY c.cohort_month, m.activity_month, s.cohort_clients"""

@@ -529,3 +529,8 @@ def store_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
 def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and returned, and the return rate, per store and product."""
     return reports.product_return_rates(Landing(spark, root).transactions)
+
+
+def client_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Clients per first-purchase month and how many bought again in each later month."""
+    return history.client_cohort_retention(Landing(spark, root).transactions)

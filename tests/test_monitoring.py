@@ -22,6 +22,7 @@ CASES = [
     ("product_dimension_upsert", jobs.product_dimension_upsert, monitoring_sql.PRODUCT_DIMENSION_UPSERT_SQL),
     ("store_dimension_upsert", jobs.store_dimension_upsert, monitoring_sql.STORE_DIMENSION_UPSERT_SQL),
     ("monthly_segment_history", jobs.monthly_segment_history, monitoring_sql.MONTHLY_SEGMENT_HISTORY_SQL),
+    ("client_cohort_retention", jobs.client_cohort_retention, monitoring_sql.CLIENT_COHORT_RETENTION_SQL),
 ]
 
 
