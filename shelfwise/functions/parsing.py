@@ -51,9 +51,8 @@ def _all_digits(t: Column) -> Column:
 
 def parse_id(c: Column | str) -> Column:
     """bigint from digits optionally followed by '.0'; anything else is NULL."""
-    t = F.trim(_col(c))
-    digits = F.when(t.endswith(".0"), F.substring(t, F.lit(1), F.length(t) - 2)).otherwise(t)
-    return F.when(_all_digits(digits), digits.try_cast("bigint"))
+    digits = F.regexp_extract(F.trim(_col(c)), r"^([0-9]+)(\.0)?$", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def parse_int(c: Column | str) -> Column:
