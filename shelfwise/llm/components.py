@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to its smallest neighbour, then its smaller ones.  Both are
     aggregations and joins, so no component is gathered in one task.
     """
-    stars = _clean(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    stars = stored(_clean(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))))
     before = None
     while True:
         stars = stored(_link_smaller(_link_larger(stars)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, near_duplicates
+from shelfwise.llm import exact_duplicates, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +21,19 @@ def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays: the largest id of each text."""
     return exact_duplicates.duplicate_report(_table(spark, root, "documents"), keep="largest")
+
+
+def _fold(id_col: str, folds: int):
+    """Stable fold of a row: CRC-32 of its id as text."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def _scored(scores: DataFrame, held_out) -> DataFrame:
+    return scores.withColumns({"held_out": F.coalesce(held_out, F.lit(False)), "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents outside fold 0 of 5."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.fit(docs, labels.where(_fold("doc_id", 5) != 0))
+    return _scored(toxicity.score(docs, model), _fold("doc_id", 5) == 0).select("doc_id", "held_out", "score", "predicted", "evidence")
