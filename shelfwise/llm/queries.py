@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, near_duplicates, toxicity
+from shelfwise.llm import exact_duplicates, mixing, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +37,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = toxicity.fit(docs, labels.where(_fold("doc_id", 5) != 0))
     return _scored(toxicity.score(docs, model), _fold("doc_id", 5) == 0).select("doc_id", "held_out", "score", "predicted", "evidence")
+
+
+#: Shares of the tokens that a training mix gives to each language.
+LANGUAGE_TARGETS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use every document so that the languages reach their target shares."""
+    return mixing.mixing_rates(_table(spark, root, "documents"), LANGUAGE_TARGETS)

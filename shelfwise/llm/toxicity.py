@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 STARTS = (4, 5, 6)
 #: A term is used if its chi-squared statistic against the label reaches both this and this share of the examples.
-LEAST_CHI2, LEAST_CHI2_SHARE = 20.0, 0.03
+LEAST_CHI2, LEAST_CHI2_SHARE = 30.0, 0.03
 #: Distinct words whose terms a worker remembers.
 REMEMBERED = 500_000
 
