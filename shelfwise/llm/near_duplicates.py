@@ -185,3 +185,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     components = roots.join(named, "root").select("fingerprint", "component_id")
     classes = distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their near-duplicate group.
+
+    Rows without an id stay only if their whole group has none.  Rows that
+    repeat an id are kept or dropped together.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
+    dropped = groups.groupBy(F.col(id_col).alias("grouped id")).agg(F.bool_and(~F.col("component_id").eqNullSafe(F.col(id_col))).alias("drop"))
+    dropped = dropped.where("drop").select("grouped id")
+    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("grouped id")), "left_anti")

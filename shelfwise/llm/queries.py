@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, mixing, near_duplicates, toxicity
+from shelfwise.llm import exact_duplicates, mixing, near_duplicates, packing, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +48,13 @@ LANGUAGE_TARGETS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to use every document so that the languages reach their target shares."""
     return mixing.mixing_rates(_table(spark, root, "documents"), LANGUAGE_TARGETS)
+
+
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's path; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document in sequences of 4096 tokens."""
+    return packing.pack(_table(spark, root, "documents"), tokenizer_file(), end_id=2, length=4096)
