@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, mixing, near_duplicates, packing, toxicity
+from shelfwise.llm import exact_duplicates, html_text, mixing, near_duplicates, packing, quality, toxicity, url_filter, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +58,30 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in sequences of 4096 tokens."""
     return packing.pack(_table(spark, root, "documents"), tokenizer_file(), end_id=2, length=4096)
+
+
+#: Verdicts by host and path; the longest that fits a URL holds.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl every page's URL."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, among all vectors, of every vector whose id is divisible by 50."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, learned from the labelled documents outside fold 1 of 3."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = quality.fit(docs, labels.where(_fold("doc_id", 3) != 1))
+    return _scored(quality.score(docs, model), _fold("doc_id", 3) == 1).select("doc_id", "held_out", "score", "predicted")
