@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, html_text, mixing, near_duplicates, packing, quality, toxicity, url_filter, vector_search
+from shelfwise.llm import exact_duplicates, html_text, mixing, near_duplicates, packing, quality, token_files, toxicity, url_filter, vector_search
+from shelfwise.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +87,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = quality.fit(docs, labels.where(_fold("doc_id", 3) != 1))
     return _scored(quality.score(docs, model), _fold("doc_id", 3) == 1).select("doc_id", "held_out", "score", "predicted")
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, read the files back, and return each document's place and checksum from them."""
+    path = f"{shared_folder(spark)}/tokens/{uuid.uuid4().hex}"
+    token_files.write_tokens(_table(spark, root, "documents"), path, tokenizer_file(), end_id=2)
+    return token_files.read_tokens(spark, path)
