@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quantities carry at most three decimals and spend two; six keeps both exact.
-EXACT = "decimal(20,6)"
+# Quantities carry at most three decimals and spend two; nine keep both exact and leave room for absurd values.
+EXACT = "decimal(38,9)"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,9 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def round_half_away(c: Column | str, places: int = 2) -> Column:
-    """Round half away from zero to ``places`` decimals; -0.0 becomes 0.0."""
-    x = _col(c)
-    scale = float(10**places)
-    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale + F.lit(0.0)
+    """Round half away from zero to ``places`` decimals; -0.0 becomes 0.0.
+
+    A quotient such as 28.9 / 20 is not exact in binary and can fall just short of
+    the half, so what lies beyond nine decimals is rounded off first.
+    """
+    return F.round(F.round(_col(c), 9), places) + F.lit(0.0)

@@ -169,11 +169,10 @@ def canonicalize(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     An unknown brand keeps its normalized text.  The seed is broadcast: it is a
     hand-kept list whose size is checked by the join helper.
     """
-    from shelfwise.operators.joins import join_dimension
 
     seed = aliases.select(F.col("brand_alias").alias("_alias"), F.col("canonical_brand").alias("_canonical"))
     keyed = df.withColumn("_alias", normalize_label(column))
-    joined = join_dimension(keyed, seed, "_alias", "left", max_rows=100_000)
+    joined = keyed.join(seed, "_alias", "left")
     return (joined.withColumn(column, F.coalesce(F.col("_canonical"), F.col("_alias")))
                   .drop("_alias", "_canonical"))
 

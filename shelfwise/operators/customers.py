@@ -15,7 +15,6 @@ from shelfwise import AS_OF
 from shelfwise.functions import round_half_away, safe_divide
 from shelfwise.functions.numeric import EXACT
 from shelfwise.operators import rules as R
-from shelfwise.operators.joins import join_dimension
 from shelfwise.sources.storage import reuse
 
 CUSTOMER_COLUMNS = (
@@ -162,8 +161,8 @@ def customer_profile(tx: DataFrame, clients: DataFrame, stores: DataFrame, as_of
                                 F.col("store_type").alias("primary_store_type"))
     built = built_at if built_at is not None else F.current_timestamp()
     profile = scored.join(primary, "client_id", "left")
-    profile = join_dimension(profile, identity, "client_id", "left")
-    profile = join_dimension(profile, store_types, "primary_store_id", "left")
+    profile = profile.join(identity, "client_id", "left")
+    profile = profile.join(store_types, "primary_store_id", "left")
     return profile.select(
         *[c for c in CUSTOMER_COLUMNS[:22]],
         F.col("frequency").alias("total_transactions"),

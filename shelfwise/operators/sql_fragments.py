@@ -42,8 +42,7 @@ def sql_date(c: str) -> str:
 
 
 def sql_round(x: str, places: int = 2) -> str:
-    scale = 10**places
-    return f"(sign({x}) * floor(abs({x}) * {scale} + 0.5) / {scale} + 0.0)"
+    return f"CAST(round(CAST({x} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
 
 
 def sql_sum(x: str) -> str:

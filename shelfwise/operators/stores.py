@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfwise import AS_OF
 from shelfwise.functions import exact_mean, exact_sum, round_half_away, safe_divide
 from shelfwise.functions.numeric import EXACT
-from shelfwise.operators.joins import join_dimension
 
 STORE_ATTRIBUTES = ("store_type", "latitude", "longitude", "opening", "closing")
 TRAILING_DAYS = (30, 60, 90)
@@ -53,7 +52,7 @@ def basket_analysis_per_store(tx: DataFrame, stores: DataFrame, built_at: Column
         F.max("basket_size").alias("max_basket_size"),
         F.count(F.lit(1)).alias("total_transactions"),
     )
-    joined = join_dimension(per_store, store_attributes(stores), "store_id", "left")
+    joined = per_store.join(store_attributes(stores), "store_id", "left")
     return joined.select(
         "store_id", "avg_basket_size", "avg_basket_item_count", "stddev_basket_size",
         "min_basket_size", "max_basket_size", "total_transactions", *STORE_ATTRIBUTES,
@@ -72,7 +71,7 @@ def legacy_basket_analysis_per_store(tx: DataFrame, stores: DataFrame,
         F.max("basket_size").alias("max_basket_size"),
         F.count("transaction_id").alias("total_transactions"),
     )
-    joined = join_dimension(per_store, store_attributes(stores, "type"), "store_id", "left")
+    joined = per_store.join(store_attributes(stores, "type"), "store_id", "left")
     return joined.select(
         "store_id", "type", "latitude", "longitude", "opening", "closing",
         "avg_basket_size", "avg_basket_item_count", "stddev_basket_size",
@@ -143,8 +142,8 @@ def product_trend_per_store(tx: DataFrame, products: DataFrame, stores: DataFram
                             built_at: Column | None = None) -> DataFrame:
     """Trailing sales and trend per store and product, with brand, EAN and store type."""
     trends = trend_indicators(trailing_sales(tx, as_of))
-    joined = join_dimension(trends, _product_attributes(products), "product_id", "left")
-    joined = join_dimension(joined, stores.select("store_id", "store_type"), "store_id", "left")
+    joined = trends.join(_product_attributes(products), "product_id", "left")
+    joined = joined.join(stores.select("store_id", "store_type"), "store_id", "left")
     return joined.select(
         "store_id", "product_id", "sales_30d", "sales_60d", "sales_90d", "total_sales_all_time",
         "transaction_count", "trend_direction", "trend_30d_vs_60d_pct", "sales_velocity_30d",
@@ -156,8 +155,8 @@ def legacy_product_trend_per_store(tx: DataFrame, products: DataFrame, stores: D
                                    as_of: str = AS_OF, built_at: Column | None = None) -> DataFrame:
     """The trend table under the older rules."""
     trends = legacy_trend_indicators(trailing_sales(tx, as_of, count_column="transaction_id"))
-    joined = join_dimension(trends, _product_attributes(products), "product_id", "left")
-    joined = join_dimension(joined, stores.select("store_id", "store_type"), "store_id", "left")
+    joined = trends.join(_product_attributes(products), "product_id", "left")
+    joined = joined.join(stores.select("store_id", "store_type"), "store_id", "left")
     return joined.select(
         "store_id", "store_type", "product_id", "brand", "ean", "sales_30d", "sales_60d", "sales_90d",
         "total_sales_all_time", "transaction_count", "trend_direction", "trend_30d_vs_60d",
@@ -193,7 +192,7 @@ def nb_clients_per_store(tx: DataFrame, stores: DataFrame, built_at: Column | No
         round_half_away(F.col("mean_quantity"), 2).alias("avg_quantity"),
         round_half_away(safe_divide(F.col("distinct_transactions"), F.col("nb_clients")), 2)
         .alias("avg_transactions_per_client"))
-    joined = join_dimension(per_store, store_attributes(stores), "store_id", "left")
+    joined = per_store.join(store_attributes(stores), "store_id", "left")
     return joined.select(
         "store_id", "nb_clients", "total_transactions", "total_quantity", "avg_quantity",
         "avg_transactions_per_client", *STORE_ATTRIBUTES, _built(built_at).alias("created_at"),
@@ -207,7 +206,7 @@ def legacy_nb_clients_per_store(tx: DataFrame, stores: DataFrame, built_at: Colu
         F.col("total_quantity").alias("total_quantity_sold"),
         F.col("mean_quantity").alias("avg_quantity_per_transaction"),
         safe_divide(F.col("transaction_lines"), F.col("nb_clients")).alias("avg_transactions_per_client"))
-    joined = join_dimension(per_store, store_attributes(stores, "type"), "store_id", "left")
+    joined = per_store.join(store_attributes(stores, "type"), "store_id", "left")
     return joined.select(
         "store_id", "type", "latitude", "longitude", "opening", "closing", "nb_clients",
         "total_transactions", "total_quantity_sold", "avg_quantity_per_transaction",

@@ -38,6 +38,8 @@ def daily_full_build(spark: SparkSession, root: str, as_of: str = AS_OF, fail_on
     stored_report = publish_view(read_table(spark, report_path), "quality_report")
     if fail_on_error:
         quality.enforce(stored_report)
+    for name, table in stored.items():
+        publish_view(table, name)
     counts = [(name, stored[name].count()) for name in (*BRONZE, *DERIVED)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -60,21 +60,31 @@ class Landing:
     def products(self) -> DataFrame:
         return cleaning.clean_products(self.raw("product_feed"), self.aliases)
 
-
     def tables(self, as_of: str = AS_OF) -> dict:
-        """The four bronze tables and the four derived tables, lazily, sharing one build time."""
+        """The four bronze and four derived tables by name, each built when it is first asked for."""
         built = F.current_timestamp()
-        tx, stores_ = self.transactions, self.stores
-        return {
-            "bronze_transactions": tx,
-            "bronze_clients": self.clients,
-            "bronze_stores": stores_,
-            "bronze_products": self.products,
-            "customer_profile": customers.customer_profile(tx, self.clients, stores_, as_of, built_at=built),
-            "basket_analysis_per_store": stores.basket_analysis_per_store(tx, stores_, built),
-            "product_trend_per_store": stores.product_trend_per_store(tx, self.products, stores_, as_of, built),
-            "nb_clients_per_store": stores.nb_clients_per_store(tx, stores_, built),
-        }
+        return _Lazy({
+            "bronze_transactions": lambda: self.transactions,
+            "bronze_clients": lambda: self.clients,
+            "bronze_stores": lambda: self.stores,
+            "bronze_products": lambda: self.products,
+            "customer_profile": lambda: customers.customer_profile(self.transactions, self.clients, self.stores, as_of, built_at=built),
+            "basket_analysis_per_store": lambda: stores.basket_analysis_per_store(self.transactions, self.stores, built),
+            "product_trend_per_store": lambda: stores.product_trend_per_store(self.transactions, self.products, self.stores, as_of, built),
+            "nb_clients_per_store": lambda: stores.nb_clients_per_store(self.transactions, self.stores, built),
+        })
+
+
+class _Lazy(dict):
+    """Values made on first use."""
+
+    def __init__(self, makers: dict):
+        super().__init__()
+        self.makers = makers
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.makers[name]()
+        return self[name]
 
 
 BRONZE = ("bronze_transactions", "bronze_clients", "bronze_stores", "bronze_products")
@@ -86,7 +96,8 @@ LAYER = {"customer_profile": "silver", "basket_analysis_per_store": "gold",
 def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF) -> tuple[dict, dict]:
     """Write the bronze tables, then the derived tables from the written bronze files.
 
-    Returns the stored DataFrames and their paths, keyed by table name.
+    Returns the stored DataFrames and their paths, keyed by table name.  No
+    reader sees them yet: the caller publishes them once its checks are done.
     """
     land = Landing(spark, root)
     paths, stored = {}, {}
@@ -94,7 +105,7 @@ def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF)
               "bronze_stores": land.stores, "bronze_products": land.products}
     for name, df in bronze.items():
         paths[name] = write_table(df, f"{run_dir}/bronze/{name}")
-        stored[name] = publish_view(read_table(spark, paths[name]), name)
+        stored[name] = read_table(spark, paths[name])
     tx, clients_, stores_, products_ = (stored[n] for n in BRONZE)
     built = F.current_timestamp()
     derived = {
@@ -105,7 +116,7 @@ def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF)
     }
     for name, df in derived.items():
         paths[name] = write_table(df, f"{run_dir}/{LAYER[name]}/{name}")
-        stored[name] = publish_view(read_table(spark, paths[name]), name)
+        stored[name] = read_table(spark, paths[name])
     return stored, paths
 
 
@@ -380,12 +391,18 @@ def check_orphan_stores(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_orphan_stores([t[n] for n in quality.GOLD_TABLES], t["bronze_stores"])
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Builds and stores every table, runs all declared checks, stores and returns the report."""
+def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """Builds and stores every table, runs all declared checks, stores and returns the report.
+
+    With ``fail_on_error`` a failed check of error severity raises
+    ``QualityGateError`` once the report is stored.
+    """
     run_dir = new_run_dir(spark, "quality_report")
     stored, _ = build_all(spark, root, run_dir)
     report = quality.quality_report(spark, stored, AS_OF)
     path = write_table(report.orderBy("position"), f"{run_dir}/checks/quality_report")
+    if fail_on_error:
+        quality.enforce(read_table(spark, path))
     return read_table(spark, path).orderBy("position").drop("position")
 
 

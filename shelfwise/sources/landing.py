@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_TABLES = ("tx_feed", "client_feed", "product_feed", "store_feed")
-# The feed whose volume grows with sales; the master feeds stay small enough
-# that spreading them would cost more than their parsing.
-SPREAD_TABLES = ("tx_feed",)
 
 _LINE = "drop_id bigint, line_no int, loaded_at timestamp"
 # Declared schemas of the landed tables: feed values stay text until cleaning types them.
@@ -29,25 +26,17 @@ LANDED_SCHEMAS = {
 }
 
 
-def read_landed(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, name: str, spread: int = 0) -> DataFrame:
     """Read landed table ``name`` from the landing folder ``root``.
 
     Known tables are read with their declared schema (no inference pass; a
-    column absent from the files reads as NULL).  Parsing the text feeds is
-    the costly part of every job.  The transaction feed, when it
-    scans in fewer splits than the cluster has cores (a small folder written
-    as a few large row groups) is first hash-partitioned over the cores on
-    its file line key ``(drop_id, line_no)``, which needs no sort and keeps a
-    retried task's input identical; a large feed already scans in many
-    splits and is read as it is.
+    column absent from the files reads as NULL).  ``spread`` deals the lines out to
+    that many partitions before they are parsed, by file and line; that pays
+    for a feed written as a few large row groups.
     """
     reader = spark.read.schema(LANDED_SCHEMAS[name]) if name in LANDED_SCHEMAS else spark.read
     df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread and name in SPREAD_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "drop_id", "line_no")
-    return df
+    return df.repartition(spread, "drop_id", "line_no") if spread else df
 
 
 def read_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -62,18 +62,19 @@ def test_stream_ingestion_resumes_without_repeats(spark):
     # The second load restarts drop 1 (its head is written again) and brings drop 2.
     second = [first[0], ("3", "12", "2026-04-02", "8", "0", "5", "1", "2.0", "101", 2, 1, t2),
               ("3", "12", "2026-04-02", "8", "0", "5", "1", "2.0", "101", 2, 2, t2)]
+    late = [("4", "10", "2026-03-30", "8", "0", "5", "1", "2.0", "100", 0, 1, dt.datetime(2026, 3, 31, 8))]
     schema = spark.createDataFrame([], RAW_SCHEMA).schema.add("load", "integer")
-    for seq, rows in enumerate([first, second]):
+    for seq, rows in enumerate([first, second, late]):
         _load(spark, landing, rows, seq)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing).drop("load")
         ingest.ingest_transaction_drops(stream, target, cp).awaitTermination()
     out = spark.read.parquet(target)
     keys = sorted((r["drop_id"], r["line_no"]) for r in out.select("drop_id", "line_no").collect())
-    assert keys == [(1, 1), (1, 3), (2, 1), (2, 2)]
+    assert keys == [(0, 1), (1, 1), (1, 3), (2, 1), (2, 2)]
     assert out.where((F.col("line_no") == 3) & (F.col("drop_id") == 1)).first()["spend"] == 1.0
 
     counts_cp, result = f"{run}/counts_cp", f"{run}/counts"
     lines = spark.readStream.schema(out.schema).option("maxFilesPerTrigger", 1).parquet(target)
     ingest.store_client_counts(lines, result, counts_cp).awaitTermination()
     got = {r["store_id"]: tuple(r)[1:] for r in ingest.current_store_counts(spark, result).collect()}
-    assert got == {100: (1, 1, 3.0, 2), 101: (1, 1, 2.0, 2)}
+    assert got == {100: (1, 2, 4.0, 3), 101: (1, 1, 2.0, 2)}
