@@ -115,20 +115,17 @@ def _profile(spark, rows, store_ids=(1,), client_ids=(100,)):
     return customers.customer_profile(tx, client_rows(spark, client_ids), store_rows(spark, store_ids), AS_OF)
 
 
-def test_champion_active_repeat(spark):
-    rows = [(t, 100, d(4, 10) - dt.timedelta(days=t - 1), 1, 10, 1) for t in range(1, 21)]
-    r = _profile(spark, rows).first()
-    assert (r["rfm_segment"], r["customer_status"], r["is_repeat_customer"]) == ("Champion", "Active", True)
-
-
-def test_single_purchase_is_new(spark):
-    r = _profile(spark, [(1, 100, d(4, 10), 1, 5, 1)]).first()
-    assert (r["customer_lifecycle_stage"], r["is_repeat_customer"], r["frequency"]) == ("New", False, 1)
-
-
-def test_old_single_purchase_is_churned_and_new(spark):
-    r = _profile(spark, [(1, 100, d(9, 1, 2025), 1, 5, 1)]).first()
-    assert (r["customer_status"], r["customer_lifecycle_stage"], r["recency_score"]) == ("Churned", "New", 1)
+def test_three_customers(spark):
+    """A frequent buyer, one who came twice in February, and one large purchase last summer."""
+    rows = [(t, 41, d(3, 19 + t), 8, 2, 1) for t in range(1, 13)]
+    rows += [(50, 42, d(2, 10), 8, 3.5, 1), (51, 42, d(2, 12), 9, 1, 1), (60, 43, d(6, 30, 2025), 9, 30, 1)]
+    rows = [(t, c, day, p, float(q), s) for t, c, day, p, q, s in rows]
+    got = {r["client_id"]: (r["recency_days"], r["rfm_segment"], r["customer_status"], r["customer_lifecycle_stage"],
+                            r["is_repeat_customer"], r["avg_quantity_per_transaction"])
+           for r in _profile(spark, rows, client_ids=(41, 42, 43)).collect()}
+    assert got == {41: (15, "Champion", "Active", "Active", True, 2.0),
+                   42: (62, "Need Attention", "Inactive", "Lapsed", True, 2.25),
+                   43: (289, "Potential Loyalist", "Churned", "New", False, 30.0)}
 
 
 def test_primary_store_share_and_ties(spark):
@@ -167,48 +164,31 @@ def _baskets(spark, rows, store_ids=(100, 200)):
     return {r["store_id"]: r for r in out.collect()}
 
 
-def test_basket_sizes_and_items(spark):
-    r = _baskets(spark, [(1, 10, d(4, 1), 1, 2, 100), (1, 10, d(4, 1), 2, 1, 100), (2, 20, d(4, 2), 3, 7, 100)])[100]
-    assert (r["avg_basket_size"], r["avg_basket_item_count"], r["min_basket_size"], r["max_basket_size"],
-            r["total_transactions"]) == (5.0, 1.5, 3.0, 7.0, 2)
-
-
-def test_baskets_per_store(spark):
-    got = _baskets(spark, [(1, 10, d(4, 1), 1, 3, 100), (1, 10, d(4, 1), 2, 1, 100), (2, 20, d(4, 2), 3, 10, 200)])
-    assert (got[100]["avg_basket_size"], got[100]["avg_basket_item_count"]) == (4.0, 2.0)
-    assert (got[200]["avg_basket_size"], got[200]["avg_basket_item_count"], got[200]["stddev_basket_size"]) == (
-        10.0, 1.0, None)
-
-
-def test_repeated_product_counts_once(spark):
-    r = _baskets(spark, [(1, 10, d(4, 1), 1, 3, 100), (1, 10, d(4, 1), 1, 2, 100)])[100]
-    assert (r["avg_basket_size"], r["avg_basket_item_count"], r["total_transactions"]) == (5.0, 1.0, 1)
-
-
 def _clients(spark, rows, store_ids=(100, 200)):
     out = stores.nb_clients_per_store(lines(spark, rows), store_rows(spark, store_ids))
     return {r["store_id"]: r for r in out.collect()}
 
 
-def test_client_counts(spark):
-    r = _clients(spark, [(1, 10, d(4, 1), 1, 5, 100), (2, 10, d(4, 2), 2, 3, 100), (3, 20, d(4, 3), 1, 2, 100)])[100]
-    assert (r["nb_clients"], r["total_transactions"], r["total_quantity"], r["avg_quantity"],
-            r["avg_transactions_per_client"]) == (2, 3, 10.0, 3.33, 1.5)
+# Three baskets at store 310, one at 320 under a number that 310 also used, one at a store no feed describes.
+BASKET_LINES = [(71, 5, d(4, 2), 11, 4.0, 310), (71, 5, d(4, 2), 12, 1.5, 310), (71, 5, d(4, 2), 11, 0.5, 310),
+                (72, 6, d(4, 3), 12, 9.0, 310), (73, 5, d(4, 9), 13, 1.0, 310), (71, 7, d(4, 2), 11, 2.5, 320),
+                (80, 7, d(4, 4), 11, 1.0, 330)]
 
 
-def test_client_counts_per_store_and_unknown_store(spark):
-    got = _clients(spark, [(1, 10, d(4, 1), 1, 5, 100), (2, 10, d(4, 2), 2, 3, 200), (3, 20, d(4, 3), 1, 2, 200),
-                           (4, 30, d(4, 3), 1, 2, 999)])
-    assert (got[100]["nb_clients"], got[100]["total_transactions"]) == (1, 1)
-    assert (got[200]["nb_clients"], got[200]["total_transactions"], got[200]["avg_transactions_per_client"]) == (
-        2, 2, 1.0)
-    assert got[999]["store_type"] is None
+def test_baskets_of_three_stores(spark):
+    got = {k: (r["avg_basket_size"], r["avg_basket_item_count"], r["stddev_basket_size"], r["min_basket_size"],
+               r["max_basket_size"], r["total_transactions"])
+           for k, r in _baskets(spark, BASKET_LINES, (310, 320)).items()}
+    assert got == {310: (5.33, 1.33, 4.04, 1.0, 9.0, 3), 320: (2.5, 1.0, None, 2.5, 2.5, 1),
+                   330: (1.0, 1.0, None, 1.0, 1.0, 1)}
 
 
-def test_one_client_four_transactions(spark):
-    r = _clients(spark, [(t, 10, d(4, t), 1, 1, 100) for t in range(1, 5)])[100]
-    assert (r["nb_clients"], r["total_transactions"], r["total_quantity"], r["avg_transactions_per_client"]) == (
-        1, 4, 4.0, 4.0)
+def test_clients_of_three_stores(spark):
+    found = _clients(spark, BASKET_LINES, (310, 320))
+    got = {k: (r["nb_clients"], r["total_transactions"], r["total_quantity"], r["avg_quantity"],
+               r["avg_transactions_per_client"]) for k, r in found.items()}
+    assert got == {310: (2, 3, 16.0, 3.2, 1.5), 320: (1, 1, 2.5, 2.5, 1.0), 330: (1, 1, 1.0, 1.0, 1.0)}
+    assert found[330]["store_type"] is None
 
 
 def _trend(spark, rows, legacy=False):
@@ -219,30 +199,15 @@ def _trend(spark, rows, legacy=False):
     return {r["product_id"]: r for r in fn(tx, products, store_rows(spark, [100]), AS_OF).collect()}
 
 
-def test_trend_increasing(spark):
-    r = _trend(spark, [(1, 10, d(4, 10), 1, 3, 100), (2, 10, d(4, 5), 1, 2, 100), (3, 20, d(3, 5), 1, 2, 100)])[1]
-    assert (r["sales_30d"], r["trend_direction"]) == (5.0, "Increasing")
-
-
-def test_trend_decreasing(spark):
-    r = _trend(spark, [(1, 10, d(4, 10), 1, 1, 100), (2, 20, d(3, 5), 1, 4, 100)])[1]
-    assert (r["sales_30d"], r["trend_direction"]) == (1.0, "Decreasing")
-
-
-def test_trend_old_sale_is_stable(spark):
-    r = _trend(spark, [(1, 10, d(12, 1, 2025), 1, 5, 100)])[1]
-    assert (r["sales_30d"], r["sales_60d"], r["sales_90d"], r["trend_direction"]) == (0.0, 0.0, 0.0, "Stable")
-
-
-def test_trend_velocity(spark):
-    r = _trend(spark, [(1, 10, d(4, 10), 1, 10, 100), (2, 10, d(4, 5), 1, 5, 100)])[1]
-    assert (r["sales_30d"], r["sales_velocity_30d"]) == (15.0, 0.5)
-
-
-def test_trend_rows_per_product(spark):
-    got = _trend(spark, [(1, 10, d(4, 10), 1, 3, 100), (2, 10, d(4, 10), 2, 7, 100)])
-    assert {p: (r["total_sales_all_time"], r["transaction_count"]) for p, r in got.items()} == {
-        1: (3.0, 1), 2: (7.0, 1)}
+def test_one_product_falls_and_one_rises(spark):
+    rows = [(1, 5, d(4, 1), 1, 6.0, 100), (2, 5, d(3, 20), 1, 1.5, 100), (3, 6, d(3, 1), 1, 12.0, 100),
+            (4, 6, d(2, 1), 1, 3.0, 100), (5, 6, d(11, 3, 2025), 1, 8.0, 100),
+            (6, 5, d(4, 14), 2, 9.0, 100), (7, 6, d(3, 10), 2, 2.0, 100)]
+    got = {k: (r["sales_30d"], r["sales_60d"], r["sales_90d"], r["total_sales_all_time"], r["transaction_count"],
+               r["trend_direction"], r["trend_30d_vs_60d_pct"], r["sales_velocity_30d"])
+           for k, r in _trend(spark, rows).items()}
+    assert got == {1: (7.5, 19.5, 22.5, 30.5, 5, "Decreasing", -37.5, 0.25),
+                   2: (9.0, 11.0, 11.0, 11.0, 2, "Increasing", 350.0, 0.3)}
 
 
 def test_trailing_window_edges(spark):
