@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import EXACT
 from shelfwise.operators import rules as R
+from shelfwise.sources.storage import reuse
 
 
 def monthly_segment_history(tx: DataFrame, first: str = "2025-01-31", last: str = "2026-03-31",
@@ -28,11 +29,14 @@ def monthly_segment_history(tx: DataFrame, first: str = "2025-01-31", last: str
     last_end = F.last_day(F.lit(last).cast("date"))
     dated = tx.where(F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= last_end))
     bucket = F.greatest(F.last_day("transaction_date"), first_end)
-    per_month = dated.groupBy("client_id", bucket.alias("as_of")).agg(
-        F.max("transaction_date").alias("last_date"),
-        F.sum(F.col("spend").cast(EXACT)).alias("spend"),
+    receipts = reuse(dated.groupBy("client_id", "transaction_id", bucket.alias("as_of")).agg(
+        F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"),
+        F.sum(F.col("spend").cast(EXACT)).alias("spend")))
+    per_month = receipts.groupBy("client_id", "as_of").agg(
+        F.max("last_date").alias("last_date"),
+        F.sum("spend").cast(EXACT).alias("spend"),
         F.lit(None).cast("bigint").alias("new_transactions"))
-    first_seen = (dated.groupBy("client_id", "transaction_id").agg(F.min("transaction_date").alias("d"))
+    first_seen = (receipts.groupBy("client_id", "transaction_id").agg(F.min("first_date").alias("d"))
                        .groupBy("client_id", F.greatest(F.last_day("d"), first_end).alias("as_of"))
                        .agg(F.lit(None).cast("date").alias("last_date"),
                             F.lit(None).cast(EXACT).alias("spend"),
@@ -70,7 +74,7 @@ def client_cohort_retention(tx: DataFrame) -> DataFrame:
     client is a per-client aggregate of those rows, so both sides of the join
     are already grouped by client.
     """
-    months = (tx.where(F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull())
+    months = reuse(tx.where(F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull())
                 .groupBy("client_id", F.trunc("transaction_date", "month").alias("activity_month"))
                 .agg(F.count(F.lit(1)).alias("_lines")))
     cohorts = months.groupBy("client_id").agg(F.min("activity_month").alias("cohort_month"))

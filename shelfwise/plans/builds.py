@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import AS_OF
 from shelfwise.operators import customers, quality, stores
-from shelfwise.plans.landing_jobs import BRONZE, DERIVED, Landing, build_all
+from shelfwise.plans.landing_jobs import BRONZE, DERIVED, Landing, build_all, publish_build
 from shelfwise.sources.landing import read_lookup
 from shelfwise.sources.storage import new_run_dir, publish_view, read_table, write_table
 
@@ -38,6 +38,7 @@ def daily_full_build(spark: SparkSession, root: str, as_of: str = AS_OF, fail_on
     stored_report = publish_view(read_table(spark, report_path), "quality_report")
     if fail_on_error:
         quality.enforce(stored_report)
+    publish_build(spark, root, {**paths, "quality_report": report_path})
     for name, table in stored.items():
         publish_view(table, name)
     counts = [(name, stored[name].count()) for name in (*BRONZE, *DERIVED)]
@@ -56,7 +57,8 @@ def legacy_full_build(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     """
     run_dir = new_run_dir(spark, "legacy_full_build")
     land = Landing(spark, root)
-    tx, clients_, stores_, products_ = land.transactions, land.clients, land.stores, land.products
+    clients_, stores_, products_ = land.clients, land.stores, land.products
+    tx = read_table(spark, write_table(land.transactions, f"{run_dir}/bronze/bronze_transactions"))
     silver_path = write_table(customers.customer_profile(tx, clients_, stores_, as_of, "legacy"),
                               f"{run_dir}/silver/legacy_customer_profile")
     written = {"legacy_customer_profile": silver_path}

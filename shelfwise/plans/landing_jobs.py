@@ -8,7 +8,7 @@ the written files.  The default ``as_of`` date is ``shelfwise.AS_OF``.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +16,12 @@ from shelfwise import AS_OF
 from pyspark.sql import functions as F
 
 from shelfwise.operators import (
+    changes,
     cleaning,
     customers,
     dimensions,
     history,
+    insights,
     layout,
     monitoring,
     quality,
@@ -27,7 +29,7 @@ from shelfwise.operators import (
     stores,
 )
 from shelfwise.sources.landing import read_landed, read_lookup
-from shelfwise.sources.storage import new_run_dir, publish_view, read_table, write_table
+from shelfwise.sources.storage import new_run_dir, publish, publish_view, published_paths, read_published, read_table, write_table
 
 
 class Landing:
@@ -90,7 +92,7 @@ class _Lazy(dict):
 BRONZE = ("bronze_transactions", "bronze_clients", "bronze_stores", "bronze_products")
 DERIVED = ("customer_profile", "basket_analysis_per_store", "product_trend_per_store", "nb_clients_per_store")
 LAYER = {"customer_profile": "silver", "basket_analysis_per_store": "gold",
-         "product_trend_per_store": "gold", "nb_clients_per_store": "gold"}
+         "product_trend_per_store": "gold", "nb_clients_per_store": "gold", "table_catalog": "gold"}
 
 
 def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF) -> tuple[dict, dict]:
@@ -106,6 +108,7 @@ def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF)
     for name, df in bronze.items():
         paths[name] = write_table(df, f"{run_dir}/bronze/{name}")
         stored[name] = read_table(spark, paths[name])
+    paths["rejected_transaction_lines"] = write_table(cleaning.rejected_transaction_lines(land.raw("tx_feed")), f"{run_dir}/bronze/rejected_transaction_lines")
     tx, clients_, stores_, products_ = (stored[n] for n in BRONZE)
     built = F.current_timestamp()
     derived = {
@@ -120,9 +123,15 @@ def build_all(spark: SparkSession, root: str, run_dir: str, as_of: str = AS_OF)
     return stored, paths
 
 
-def _store(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str) -> DataFrame:
-    """Write ``df`` to a fresh run folder of ``job`` and return the stored rows."""
+def publish_build(spark: SparkSession, root: str, paths: dict) -> None:
+    """Switch every session's readers to the tables that ``build_all`` wrote."""
+    publish(spark, root, {f"{LAYER.get(name, 'bronze')}/{name}": path for name, path in paths.items()})
+
+
+def _store(spark: SparkSession, root: str, df: DataFrame, job: str, layer: str, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder of ``job``, make it the current ``<layer>/<name>``, and return the stored rows."""
     path = write_table(df, f"{new_run_dir(spark, job)}/{layer}/{name}")
+    publish(spark, root, {f"{layer}/{name}": path})
     return read_table(spark, path)
 
 
@@ -153,7 +162,7 @@ def bronze_products(spark: SparkSession, root: str) -> DataFrame:
 def rejected_transaction_lines(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined lines cleaning drops, with their reason, stored next to bronze."""
     rejected = cleaning.rejected_transaction_lines(read_landed(spark, root, "tx_feed"))
-    return _store(spark, rejected, "rejected_transaction_lines", "bronze", "rejected_transaction_lines")
+    return _store(spark, root, rejected, "rejected_transaction_lines", "bronze", "rejected_transaction_lines")
 
 
 # Silver ------------------------------------------------------------------
@@ -177,7 +186,7 @@ def build_customer(spark: SparkSession, root: str, variant: str = "current") ->
     land = Landing(spark, root)
     profile = customers.customer_profile(land.transactions, land.clients, land.stores, AS_OF, variant)
     job = "customer_profile" if variant == "current" else "legacy_customer_profile"
-    return _store(spark, profile, job, "silver", "customer")
+    return _store(spark, root, profile, job, "silver", "customer")
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +249,7 @@ def build_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
             land.transactions, land.products, land.stores, AS_OF),
         "legacy_nb_clients_per_store": lambda: stores.legacy_nb_clients_per_store(land.transactions, land.stores),
     }
-    return _store(spark, builders[name](), name, "gold", name)
+    return _store(spark, root, builders[name](), name, "gold", name)
 
 
 def basket_analysis_per_store(spark: SparkSession, root: str) -> DataFrame:
@@ -305,17 +314,17 @@ def client_basket_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_summary_by_store_type(spark: SparkSession, root: str) -> DataFrame:
     """Mean of store mean basket sizes and total baskets per store type."""
-    return reports.basket_summary_by_store_type(basket_analysis_per_store(spark, root))
+    return reports.basket_summary_by_store_type(basket_analysis_per_store(spark, root, root))
 
 
 def top_stores_by_clients(spark: SparkSession, root: str) -> DataFrame:
     """The ten stored client-count rows with the most clients."""
-    return reports.top_stores_by_clients(nb_clients_per_store(spark, root))
+    return reports.top_stores_by_clients(nb_clients_per_store(spark, root, root))
 
 
 def trend_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored trend rows per direction."""
-    return reports.trend_distribution(product_trend_per_store(spark, root))
+    return reports.trend_distribution(product_trend_per_store(spark, root, root))
 
 
 # Data checks ---------------------------------------------------------------
@@ -464,28 +473,43 @@ def monthly_segment_history(spark: SparkSession, root: str) -> DataFrame:
 VERSION_COLUMNS = ("drop_id", "line_no", "loaded_at")
 
 
-def _dimension(spark: SparkSession, rows: DataFrame, name: str, key: str, attributes) -> DataFrame:
-    stored = _store(spark, dimensions.latest_versions(rows, key, attributes), name, "dimensions", name)
-    return dimensions.public_columns(stored, key, attributes)
+def _dimension(spark: SparkSession, root: str, feed: str, name: str, key: str, attributes, clean) -> DataFrame:
+    """Merge the loads that the stored dimension has not seen into it, and publish the result.
+
+    A load is a drop as written at one time.  Merging one twice changes nothing.
+    """
+    raw, load = read_landed(spark, root, feed), ["drop_id", "loaded_at"]
+    loads = raw.select(*load).distinct()
+    stored, seen = (read_published(spark, root, f"dimensions/{n}") for n in (name, f"{name}_loads"))
+    if stored is None:
+        merged = dimensions.latest_versions(clean(raw), key, attributes)
+    else:
+        new = loads.join(seen, load, "left_anti")
+        first, last = new.agg(F.min("drop_id"), F.max("drop_id")).first()
+        rows = raw.where(F.col("drop_id").between(first, last)).join(new, load, "left_semi")
+        merged = dimensions.merge(stored, clean(rows), key, attributes)
+    run_dir = new_run_dir(spark, name)
+    paths = {f"dimensions/{n}": write_table(df, f"{run_dir}/{n}") for n, df in ((name, merged), (f"{name}_loads", loads))}
+    publish(spark, root, paths)
+    return dimensions.public_columns(read_table(spark, paths[f"dimensions/{name}"]), key, attributes)
 
 
 def client_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current client dimension merged from every client drop."""
-    rows = cleaning.clean_clients(read_landed(spark, root, "client_feed"), keep=VERSION_COLUMNS)
-    return _dimension(spark, rows, "client_dimension", "client_id", dimensions.CLIENT_ATTRIBUTES)
+    """The current client dimension, with all client drops merged in."""
+    return _dimension(spark, root, "client_feed", "client_dimension", "client_id", dimensions.CLIENT_ATTRIBUTES,
+                      lambda raw: cleaning.clean_clients(raw, keep=VERSION_COLUMNS))
 
 
 def product_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current product dimension, with canonical brands, merged from every product drop."""
-    rows = cleaning.clean_products(read_landed(spark, root, "product_feed"), read_lookup(spark, root),
-                                   keep=VERSION_COLUMNS)
-    return _dimension(spark, rows, "product_dimension", "product_id", dimensions.PRODUCT_ATTRIBUTES)
+    """The current product dimension, with canonical brands and all product drops merged in."""
+    return _dimension(spark, root, "product_feed", "product_dimension", "product_id", dimensions.PRODUCT_ATTRIBUTES,
+                      lambda raw: cleaning.clean_products(raw, read_lookup(spark, root), keep=VERSION_COLUMNS))
 
 
 def store_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current store dimension merged from every store drop."""
-    rows = cleaning.clean_stores(read_landed(spark, root, "store_feed"), keep=VERSION_COLUMNS)
-    return _dimension(spark, rows, "store_dimension", "store_id", dimensions.STORE_ATTRIBUTES)
+    """The current store dimension, with all store drops merged in."""
+    return _dimension(spark, root, "store_feed", "store_dimension", "store_id", dimensions.STORE_ATTRIBUTES,
+                      lambda raw: cleaning.clean_stores(raw, keep=VERSION_COLUMNS))
 
 
 # Table layout --------------------------------------------------------------
@@ -551,3 +575,60 @@ def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
 def client_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Clients per first-purchase month and how many bought again in each later month."""
     return history.client_cohort_retention(Landing(spark, root).transactions)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs in at least five baskets, with confidence and lift."""
+    return insights.products_bought_together(Landing(spark, root).transactions)
+
+
+def repurchase_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's chance to buy in the 90 days up to ``AS_OF``, judged from the time before."""
+    return insights.repurchase_prediction(Landing(spark, root).transactions, "2026-01-15")
+
+
+def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's daily units in the four weeks up to ``AS_OF``, forecast from the time before."""
+    return insights.store_sales_forecast(Landing(spark, root).transactions, "2026-03-18")
+
+
+# Exports and records ---------------------------------------------------------
+
+def customer_changes(spark: SparkSession, root: str, last_export: str = "2026-04-08", as_of: str = AS_OF) -> DataFrame:
+    """Clients whose profile is new or changed since the export of ``last_export``.
+
+    The state of each export is stored; the earlier one holds what was loaded by the end of its day.
+    """
+    tx, clients = read_landed(spark, root, "tx_feed"), read_landed(spark, root, "client_feed")
+
+    def state(rows_of, day: str) -> DataFrame:
+        found = changes.customer_state(cleaning.clean_transactions(rows_of(tx)), cleaning.clean_clients(rows_of(clients), keep=VERSION_COLUMNS), day)
+        return _store(spark, root, found, "customer_changes", "exports", f"customer_state_{day}")
+
+    by_then = changes.load_date() <= F.lit(last_export).cast("date")
+    return changes.customer_changes(state(lambda feed: feed.where(by_then), last_export), state(lambda feed: feed, as_of))
+
+
+def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Book the load dates that the stored ledger lacks, and return the whole ledger.
+
+    Entries become visible all at once when the run is done; earlier ones are never touched.
+    """
+    name = "gold/sales_ledger"
+    parts = published_paths(spark, root, name)
+    booked = spark.read.parquet(*parts) if parts else spark.createDataFrame([], "booked_on date")
+    path = write_table(changes.new_ledger_entries(read_landed(spark, root, "tx_feed"), booked), f"{new_run_dir(spark, 'sales_ledger')}/{name}")
+    if not parts or not read_table(spark, path).isEmpty():
+        publish(spark, root, {name: path})
+        parts.append(path)
+    return spark.read.parquet(*parts)
+
+
+def table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of the eight built tables, stored beside them."""
+    run_dir = new_run_dir(spark, "table_catalog")
+    stored, paths = build_all(spark, root, run_dir)
+    profiles = reduce(DataFrame.unionAll, (changes.column_profile(n, stored[n]) for n in (*BRONZE, *DERIVED)))
+    paths["table_catalog"] = write_table(profiles, f"{run_dir}/gold/table_catalog")
+    publish_build(spark, root, paths)
+    return read_table(spark, paths["table_catalog"])

@@ -26,13 +26,16 @@ def _strip_scheme(path: str) -> str:
     return re.sub(r"^file:(//)?", "", path)
 
 
-def read_feed(spark: SparkSession, paths, header) -> DataFrame:
-    """Read CSV files sharing one header, every column as text; empty fields are NULL."""
+def read_feed(spark: SparkSession, paths, header, line_breaks: bool = False) -> DataFrame:
+    """Read CSV files sharing one header, every column as text; empty fields are NULL.
+
+    With ``line_breaks`` a quoted value may hold some; each file is then read by one task.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(list(paths))
+    return spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).schema(schema).csv(list(paths))
 
 
-def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str) -> DataFrame:
+def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str, line_breaks: bool = False) -> DataFrame:
     """All drops of ``feed`` as one table of text columns, matched by name, plus ``file_name``.
 
     ``files`` lists the drops to read as ``(file_name, header)`` rows, with
@@ -50,7 +53,7 @@ def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str) -> D
         header = list(g["header"])
         if not set(header) & set(known):
             raise ValueError(f"{feed} files {list(g['names'])[:3]} carry none of the columns {list(known)}")
-        part = read_feed(spark, [f"{base}/{n}" for n in g["names"]], header)
+        part = read_feed(spark, [f"{base}/{n}" for n in g["names"]], header, line_breaks)
         path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
         part = part.select(
             *[F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in known],
@@ -61,3 +64,22 @@ def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str) -> D
         schema = ", ".join(f"{c} string" for c in known)
         return spark.createDataFrame([], f"{schema}, file_name string")
     return out
+
+
+def audit_landed_files(spark: SparkSession, root: str, drop_log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Data records of every landed file of all feeds against the sender's count.
+
+    One row per drop that the log or the manifest lists.  ``status`` is
+    ``not_landed``, ``not_listed``, or ``short``, ``complete`` or ``long``.
+    """
+    read = None
+    for feed in FEED_COLUMNS:
+        files = drop_log.where(F.col("feed") == feed).select("file_name", "header")
+        counts = read_drops(spark, root, files, feed, line_breaks=True).groupBy("file_name").agg(F.count("*").alias("records"))
+        read = counts if read is None else read.unionByName(counts)
+    landed = drop_log.select("drop_id", F.col("feed").alias("landed_feed"), "file_name").join(read, "file_name", "left")
+    lines = F.when(F.col("file_name").isNotNull(), F.coalesce("records", F.lit(0)))
+    both = landed.join(manifest.select("drop_id", F.col("feed").alias("sent_feed"), F.col("row_count").alias("lines_sent")), "drop_id", "full")
+    status = (F.when(F.col("lines_read").isNull(), "not_landed").when(F.col("lines_sent").isNull(), "not_listed")
+               .when(F.col("lines_read") < F.col("lines_sent"), "short").when(F.col("lines_read") > F.col("lines_sent"), "long").otherwise("complete"))
+    return both.select("drop_id", F.coalesce("landed_feed", "sent_feed").alias("feed"), "file_name", lines.alias("lines_read"), "lines_sent").withColumn("status", status)

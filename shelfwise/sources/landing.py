@@ -22,6 +22,7 @@ LANDED_SCHEMAS = {
     "store_feed": "id string, latlng string, opening string, closing string, type string, latitude string, "
                   "longitude string, " + _LINE,
     "brand_aliases": "brand_alias string, canonical_brand string",
+    "drop_manifest": "drop_id bigint, feed string, row_count bigint",
     "drop_log": "drop_id bigint, feed string, file_name string, header array<string>, arrived_at timestamp",
 }
 

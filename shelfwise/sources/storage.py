@@ -10,9 +10,12 @@ both name storage every executor can reach.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,16 +58,35 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, run_dir: str) -> DataFrame:
-    """Write ``df`` as ``<layer>/<name>`` in ``run_dir`` and publish it as view ``<layer>_<name>``.
+def _register(spark: SparkSession, root: str) -> str:
+    return f"{shared_root(spark)}/published/{hashlib.md5(root.rstrip('/').encode()).hexdigest()}"
 
-    The view is switched only after the write succeeded, so readers never see a
-    partial table; the returned DataFrame reads the written files.
+
+def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make the stored tables at ``paths`` current for every session, all at once.
+
+    ``root`` is the landing folder they were built from.  Appends one small file
+    to its register; earlier versions stay on storage.
     """
-    path = write_table(df, f"{run_dir}/{layer}/{name}")
-    stored = read_table(spark, path)
-    publish_view(stored, f"{layer}_{name}")
-    return stored
+    rows = spark.createDataFrame(list(paths.items()), "name string, path string")
+    rows.coalesce(1).withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(_register(spark, root))
+
+
+def published_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Where table ``name`` (such as ``silver/customer``) was published, oldest first."""
+    try:
+        register = spark.read.schema("name string, path string, published_at timestamp").parquet(_register(spark, root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [r["path"] for r in register.where(F.col("name") == name).orderBy("published_at").collect()]
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current version of table ``name``, or None before the first."""
+    paths = published_paths(spark, root, name)
+    return read_table(spark, paths[-1]) if paths else None
 
 
 def reuse(df: DataFrame) -> DataFrame:
