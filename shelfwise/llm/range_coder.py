@@ -22,8 +22,8 @@ import numpy as np
 U = np.uint64
 #: The range of a step is cut into 2 ** 8 shares of 2 ** ORDER0 parts.
 ORDER0, SHARES = 20, 256
-SLOTS = 4096
-TOP, LEAST, WORD = U(48), U(1 << 32), U(16)
+SLOTS = 1024
+LEAST, WORD = U(1 << 32), U(32)
 
 
 class Segment(NamedTuple):
@@ -44,25 +44,19 @@ class _Predictor:
         self.at = np.arange(blocks) * SLOTS
         self.after_one, self.after_two = np.zeros((2, blocks * SLOTS), np.int32)
         self.before = self.last = np.zeros(blocks, np.int64)
-        self.row = np.arange(blocks) * 4
-        self.right_one, self.right_two = np.full((2, blocks * 4), 1 << 13, np.int64)  # out of 2 ** 16, by the last two outcomes
-        self.past_one = self.past_two = np.zeros(blocks, np.int64)
+        self.right_one, self.right_two = np.full((2, blocks), 1 << 13, np.int64)  # out of 2 ** 16
 
     def expect(self):
         self.one = self.at + (self.last & (SLOTS - 1))
         self.two = self.at + ((self.before * 7919 + self.last * 31 >> 2) & (SLOTS - 1))
-        self.odds_one, self.odds_two = self.row + self.past_one, self.row + self.past_two
         self.guess_one, self.guess_two = self.after_one[self.one], self.after_two[self.two]
-        share_two = self.right_two[self.odds_two] >> 8
-        share_one = self.right_one[self.odds_one] * (SHARES - 1 - share_two) >> 16
+        share_two = self.right_two >> 8
+        share_one = self.right_one * (SHARES - 1 - share_two) >> 16
         return self.guess_two, self.guess_one, share_two, share_one
 
     def learn(self, ids: np.ndarray) -> None:
-        for guess, right, odds in ((self.guess_one, self.right_one, self.odds_one), (self.guess_two, self.right_two, self.odds_two)):
-            chance = right[odds]
-            right[odds] = chance + (((ids == guess) * 65_000 - chance) >> 4)
-        self.past_one = (self.past_one << 1 & 2) | (ids == self.guess_one)
-        self.past_two = (self.past_two << 1 & 2) | (ids == self.guess_two)
+        self.right_one += ((ids == self.guess_one) * 65_000 - self.right_one) >> 4
+        self.right_two += ((ids == self.guess_two) * 65_000 - self.right_two) >> 4
         self.after_one[self.one] = self.after_two[self.two] = ids
         self.before, self.last = self.last, ids
 
@@ -78,18 +72,16 @@ class _Range:
         self.width = part * size.astype(U)
 
     def move(self, shift) -> None:
-        """Call ``shift(blocks, words)`` until every range is wide enough for a step."""
-        among, low, width = None, self.low, self.width
-        while True:
-            open_ends = (low ^ (low + width)) >> TOP != 0
-            due = np.flatnonzero(~open_ends | (width < LEAST))
-            if not len(due):
-                return
-            among = due if among is None else among[due]
-            low, width = low[due], np.where(open_ends[due], (~low[due] + U(1)) & (LEAST - U(1)), width[due])
-            shift(among, low >> TOP)
-            low, width = low << WORD, width << WORD
-            self.low[among], self.width[among] = low, width
+        """Call ``shift(blocks, words)`` for the ranges that are too narrow for a step, and widen them.
+
+        A range that spans a word's boundary is cut there, so its upper word is settled.
+        """
+        due = np.flatnonzero(self.width < LEAST)
+        if len(due):
+            low = self.low[due]
+            width = np.minimum(self.width[due], LEAST - (low & (LEAST - U(1))))
+            shift(due, low >> WORD)
+            self.low[due], self.width[due] = low << WORD, width << WORD
 
 
 def _order0(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +97,7 @@ def encode(ids: np.ndarray, block: int = 4096) -> Segment:
     size0, start0 = _order0(frequencies)
     blocks = -(-len(ids) // block)
     steps = np.ascontiguousarray(np.pad(ids.astype(np.int64), (0, blocks * block - len(ids)), mode="edge").reshape(blocks, block).T)
-    words, used = np.zeros((blocks, 2 * block + 4), np.uint16), np.zeros(blocks, np.int64)
+    words, used = np.zeros((blocks, block + 2), np.uint32), np.zeros(blocks, np.int64)
 
     def write(among, word):
         words[among, used[among]] = word
@@ -121,24 +113,22 @@ def encode(ids: np.ndarray, block: int = 4096) -> Segment:
         span.narrow(span.width >> U(ORDER0 + 8), start, size)
         span.move(write)
         predictor.learn(x)
-    for place in range(4):
-        write(np.arange(blocks), span.low >> U(48 - 16 * place) & U(0xFFFF))
+    write(np.arange(blocks), span.low >> WORD)
+    write(np.arange(blocks), span.low & (LEAST - U(1)))
     checksums = [zlib.crc32(ids[i : i + block].astype("<u4").tobytes()) for i in range(0, len(ids), block)]
-    data = words[np.arange(words.shape[1]) < used[:, None]].astype("<u2").tobytes()
+    data = words[np.arange(words.shape[1]) < used[:, None]].astype("<u4").tobytes()
     return Segment(len(ids), block, zlib.compress(frequencies.astype("<u4").tobytes(), 1), used.astype("<u4").tobytes(), np.array(checksums, "<u4").tobytes(), data)
 
 
 def decode(segment: Segment) -> np.ndarray:
     """The ids, as unsigned 32-bit numbers; raises ValueError if a block's checksum does not fit."""
     size0, start0 = _order0(np.frombuffer(zlib.decompress(segment.frequencies), "<u4").astype(np.int64))
-    id_at = np.repeat(np.arange(len(size0)), size0)
+    id_at = np.repeat(np.arange(len(size0), dtype=np.int32), size0)
     sizes = np.frombuffer(segment.sizes, "<u4").astype(np.int64)
-    words = np.concatenate((np.frombuffer(segment.words, "<u2"), np.zeros(4, "<u2"))).astype(U)
+    words = np.frombuffer(segment.words, "<u4").astype(U)
     blocks, at = len(sizes), np.cumsum(sizes) - sizes
-    code = np.zeros(blocks, U)
-    for _ in range(4):
-        code = code << WORD | words[at]
-        at += 1
+    code = words[at] << WORD | words[at + 1]
+    at += 2
 
     def read(among, _):
         code[among] = code[among] << WORD | words[np.minimum(at[among], len(words) - 1)]

@@ -24,7 +24,7 @@ from shelfwise.llm.tokens import word_tokenizer
 PACKED = ["frequencies", "sizes", "checksums", "words"]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", segment_tokens: int = 8_000_000, block: int = 4096) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", segment_tokens: int = 8_000_000, block: int = 1024) -> None:
     """Encode every text, with ``end_id`` after each, and write the token files to the new folder ``path``.
 
     Null texts count as empty; rows without an id come first, and rows that
