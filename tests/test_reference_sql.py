@@ -54,3 +54,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), root, sql, drop=AUDIT)
+
+
+def test_store_reports_cover_every_stored_row(spark, small_root):
+    trends = jobs.product_trend_per_store(spark, small_root)
+    assert sum(r["count"] for r in jobs.trend_distribution(spark, small_root).collect()) == trends.count()
+    assert jobs.top_stores_by_clients(spark, small_root).count() == 10
+    assert jobs.basket_summary_by_store_type(spark, small_root).count() > 0
