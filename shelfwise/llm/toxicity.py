@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
 The examples are a bounded sample of labelled rows.  A text and an example are
-compared by the exact cosine of their TF-IDF vectors over the terms that tell
-the two labels apart: words, and the starts of words, which also cover new
-endings.  The nearest examples come from an inverted index whose postings are
+compared by the exact cosine of their TF-IDF vectors over all terms of the
+examples: words, and the starts of words, which also cover new endings.  A term
+weighs more the better it tells the two labels apart, so that a rare insult
+counts and common words hardly do.  The nearest examples come from an inverted index whose postings are
 cut into blocks.  The highest weight of each term in each block bounds every
 score in the block, so most blocks are never opened and the result is still exact.
 The examples vote by similarity; a logistic curve, fitted on the examples
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 STARTS = (4, 5, 6)
-#: A term is used if its chi-squared statistic against the label reaches both this and this share of the examples.
-LEAST_CHI2, LEAST_CHI2_SHARE = 30.0, 0.03
+#: Each term's odds start from so many examples with the usual share of labels.
+DOUBT = 4.0
+#: A search starts with the terms that make up all but this share of the highest possible cosine, and takes in more if they do not settle it.
+FIRST_SHARES = (0.01, 0.002, 0.0)
 #: Distinct words whose terms a worker remembers.
 REMEMBERED = 500_000
 
@@ -50,86 +53,137 @@ class _Known(dict):
         return _Known, (self.vocabulary,)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers of the ranges, one range after the other, and the range that each is from."""
+    size = ends - starts
+    of = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(of)) + (starts - np.cumsum(size) + size)[of], of
+
+
 class NearestExamples:
     """Block-max inverted index over labelled examples.  ``labels`` holds 0 and 1."""
 
     def __init__(self, ids: list, texts: list[str | None], labels: list[int], neighbours: int = 15, block: int = 64):
         self.neighbours, self.block = neighbours, block
         labels = np.asarray(labels, dtype=np.float64)
-        self.known = _Known(self._choose_terms(texts, labels))
+        words = {w for text in texts for w in WORD.findall((text or "").lower())}
+        self.known = _Known({t: i for i, t in enumerate(sorted({t for w in words for t in terms_of(w)}))})
         vectors = [self.count(t) for t in texts]
-        seen = np.bincount(np.concatenate([t for t, _ in vectors] or [[]]).astype(int), minlength=len(self.known.vocabulary))
-        self.idf = np.log((len(texts) + 1) / (seen + 0.5))
-        vectors = [self.weigh(*v) for v in vectors]
+        self.weight = self._term_weights(vectors, labels)
+        vectors = [(t, w.astype(np.float32)) for t, w in (self.weigh(*v) for v in vectors)]
         blank = np.array([not len(t) for t, _ in vectors], dtype=bool)
         #: What a text without any known term gets: the share among such examples.
         self.blank_vote = (labels[blank].sum() + labels.mean()) / (blank.sum() + 1) if len(labels) else 0.0
         order = sorted(np.flatnonzero(~blank), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max(), i))  # alike examples share blocks
         self.ids, self.labels = [ids[i] for i in order], labels[order] if order else np.zeros(0)
         self._index([vectors[i] for i in order])
+        del words, vectors
+        self.known.clear()
         self.curve = np.array([0.0, 0.0])
         votes = np.full(len(labels), self.blank_vote)
         for place, i in enumerate(order):
-            votes[i] = self.vote(*self.nearest(*vectors[i], skip=place))
+            votes[i] = self.vote(*self.nearest(*self._vector(place), skip=place))
         self._calibrate(votes, labels)
 
-    @staticmethod
-    def _choose_terms(texts, labels) -> dict[str, int]:
-        seen, seen_toxic = Counter(), Counter()
-        for text, label in zip(texts, labels):
-            terms = {t for w in set(WORD.findall((text or "").lower())) for t in terms_of(w)}
-            seen.update(terms)
-            if label:
-                seen_toxic.update(terms)
-        share, least = labels.mean() if len(labels) else 0, max(LEAST_CHI2, LEAST_CHI2_SHARE * len(labels))
+    def _term_weights(self, vectors, labels) -> np.ndarray:
+        """Inverse document frequency times the squared log-odds by which the term speaks for either label."""
+        term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
+        seen = np.bincount(term, minlength=len(self.known.vocabulary))
+        toxic = np.bincount(term, np.repeat(labels, [len(t) for t, _ in vectors]), len(seen))
+        idf = np.log((len(vectors) + 1) / (seen + 0.5))
+        share = labels.mean() if len(labels) else 0
         if not 0 < share < 1:
-            return {}
-        chi2 = lambda t: (seen_toxic[t] - share * seen[t]) ** 2 / (share * (1 - share) * seen[t])
-        return {t: i for i, t in enumerate(sorted(t for t in seen if chi2(t) >= least))}
+            return idf
+        odds = (toxic + DOUBT * share) / (seen - toxic + DOUBT * (1 - share))
+        return idf * np.log(odds * (1 - share) / share) ** 2
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        known = self.known
-        counts = Counter(t for w in WORD.findall((text or "").lower()) for t in known[w])
-        return np.fromiter(counts.keys(), np.int64, len(counts)), np.fromiter(counts.values(), np.float64, len(counts))
+        counts: dict[int, int] = {}
+        for word, n in Counter(WORD.findall((text or "").lower())).items():
+            for term in self.known[word]:
+                counts[term] = counts.get(term, 0) + n
+        return np.fromiter(counts.keys(), np.int32, len(counts)), np.fromiter(counts.values(), np.float32, len(counts))
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.weight[terms]
         return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
     def _index(self, vectors) -> None:
-        n_terms, n_blocks = len(self.idf), -(-len(vectors) // self.block)
-        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int64)
-        weight = np.concatenate([w for _, w in vectors] or [[]])
-        order = np.lexsort((example, term))
-        self.posting_example, self.posting_weight = example[order], weight[order]
-        cell = term[order] * n_blocks + self.posting_example // self.block if n_blocks else term
-        self.starts = np.searchsorted(cell, np.arange(n_terms * n_blocks + 1))
-        self.highest = np.zeros(n_terms * n_blocks)
-        np.maximum.at(self.highest, cell, self.posting_weight)
-        self.highest = self.highest.reshape(n_terms, n_blocks)
-
-    def _scores(self, terms, weights, blocks) -> tuple[np.ndarray, np.ndarray]:
-        """Examples in these blocks that share a term, and their exact cosines."""
-        cells = (terms[:, None] * self.highest.shape[1] + blocks).ravel()
-        size = self.starts[cells + 1] - self.starts[cells]
-        at = np.repeat(self.starts[cells] - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())
-        found, place = np.unique(self.posting_example[at], return_inverse=True)
-        return found, np.bincount(place, self.posting_weight[at] * np.repeat(np.repeat(weights, len(blocks)), size), len(found))
+        """The examples' vectors one after the other, and their index."""
+        size = [len(t) for t, _ in vectors]
+        self.vector_start = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+        self.vector_term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
+        self.vector_weight = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float32)
+        self._invert()
+
+    def _vector(self, place: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.vector_start[place], self.vector_start[place + 1])
+        return self.vector_term[part], self.vector_weight[part]
+
+    def _invert(self) -> None:
+        """Postings by term and example; a cell is what one term has in one block."""
+        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.vector_start))
+        order = np.argsort(self.vector_term, kind="stable")
+        term, self.posting_example, self.posting_weight = self.vector_term[order], example[order], self.vector_weight[order]
+        block = self.posting_example // self.block
+        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.cell_block, self.cell_start = block[first], np.append(first, len(term))
+        self.cell_highest = np.maximum.reduceat(self.posting_weight, first) if len(first) else np.zeros(0)
+        self.term_start = np.searchsorted(term[first], np.arange(len(self.weight) + 1))
+        self.highest = np.zeros(len(self.weight))
+        np.maximum.at(self.highest, term[first], self.cell_highest)
+        self.text = np.zeros(len(self.weight))  # one text's weights while it is compared
+
+    def __getstate__(self) -> dict:
+        """Without the index, which is quicker made anew than sent."""
+        return {k: v for k, v in self.__dict__.items() if not k.startswith(("posting_", "cell_")) and k not in ("term_start", "highest", "text")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._invert()
+
+    def _above(self, terms, weights, rest: float, skip: int) -> tuple[np.ndarray, float]:
+        """Examples that may be among the nearest, if other terms add at most ``rest``, and what the last of the nearest has at least."""
+        cells, of = _ranges(self.term_start[terms], self.term_start[terms + 1])
+        weights, block = weights[of], self.cell_block[cells]
+        bounds = np.bincount(block, weights * self.cell_highest[cells], -(-len(self.ids) // self.block))
+        order = np.argsort(-bounds, kind="stable")
+        rank = np.argsort(order)[block]
+        found, score, least, done, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 8
+        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] + rest >= least - 1e-9:
+            here = np.flatnonzero((rank >= done) & (rank < done + step))
+            at, of = _ranges(self.cell_start[cells[here]], self.cell_start[cells[here] + 1])
+            scores = np.bincount(self.posting_example[at], self.posting_weight[at] * weights[here][of], len(self.ids))
+            more = np.flatnonzero(scores)
+            more = more[more != skip]
+            found, score = np.concatenate((found, more)), np.concatenate((score, scores[more]))
+            if len(found) >= self.neighbours:
+                least = np.partition(score, -self.neighbours)[-self.neighbours]
+                near = score + rest >= least - 1e-8
+                found, score = found[near], score[near]
+            done, step = done + step, step * 4
+        return found, least
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the highest cosine above 0, ties to the earlier place in the index; ``skip`` leaves one out."""
-        bounds = weights @ self.highest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        found, cosine, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 2
-        while done < len(order) and bounds[order[done]] > 0:
-            if len(found) == self.neighbours and bounds[order[done]] < cosine[-1] - 1e-9:
+        """The examples with the highest cosine above 0, ties to the earlier place in the index; ``skip`` leaves one out.
+
+        The terms that can add most come first.  The others are looked up only
+        for the examples that could still be among the nearest with them.
+        """
+        most = weights * self.highest[terms]
+        order = np.argsort(-most, kind="stable")
+        rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
+        for share in FIRST_SHARES:
+            used = int(np.searchsorted(-rest, -rest[0] * share))
+            found, least = self._above(terms[order[:used]], weights[order[:used]], rest[used], skip)
+            if rest[used] < least - 1e-8:
                 break
-            more, scores = self._scores(terms, weights, order[done : done + step])
-            found, cosine = np.concatenate((found, more[more != skip])), np.concatenate((cosine, scores[more != skip]))
-            best = np.lexsort((found, -cosine.round(9)))[: self.neighbours]
-            found, cosine, done, step = found[best], cosine[best], done + step, step * 2
-        return found, cosine
+        self.text[terms] = weights
+        at, of = _ranges(self.vector_start[found], self.vector_start[found + 1])
+        cosine = np.bincount(of, self.vector_weight[at] * self.text[self.vector_term[at]], len(found))
+        self.text[terms] = 0
+        best = np.lexsort((found, -cosine.round(9)))[: self.neighbours]
+        return found[best], cosine[best]
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         """Share of similarity held by examples labelled 1, with one blank example's worth of doubt."""

@@ -30,11 +30,10 @@ def model():
 
 def test_nearest_equals_all_cosines(model):
     texts, _ = corpus(60, 2)
-    dense = np.zeros((len(model.ids), len(model.idf)))
-    for term in range(len(model.idf)):
-        for cell in range(term * model.highest.shape[1], (term + 1) * model.highest.shape[1]):
-            part = slice(model.starts[cell], model.starts[cell + 1])
-            dense[model.posting_example[part], term] = model.posting_weight[part]
+    dense = np.zeros((len(model.ids), len(model.weight)))
+    for i in range(len(model.ids)):
+        part = slice(model.vector_start[i], model.vector_start[i + 1])
+        dense[i, model.vector_term[part]] = model.vector_weight[part]
     assert np.allclose((dense**2).sum(1), 1)
     for text in texts[::4]:
         terms, weights = model.weigh(*model.count(text))
@@ -51,6 +50,13 @@ def test_new_texts_are_told_apart(model):
     assert model.score("What a blagheadish thing")[0] > model.score("what a thing")[0]
 
 
+def test_rare_insult_among_many_examples():
+    texts, labels = corpus(3000, 5)
+    rare = [t + " bogwump" for t, y in zip(*corpus(40, 6)) if not y][:7]
+    model = NearestExamples(list(range(3006)), texts + rare[:6], labels + [1] * 6)
+    assert model.score(rare[6])[0] >= 0.5 > model.score(rare[6].removesuffix(" bogwump"))[0]
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_examples_of_one_kind_or_none(labels):
     model = NearestExamples(list(range(len(labels))), ["a b"] * len(labels), labels)
