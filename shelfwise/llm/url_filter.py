@@ -54,16 +54,15 @@ def _contexts(urls: DataFrame, order: int) -> DataFrame:
     return marked.select("*", at.alias("at", "char")).where((F.col("at") >= order) & (F.col("char") != "")).select(*urls.columns, *(F.substring("spelled", F.col("at") - k + 1, F.lit(k + 1)).alias(f"gram{k}") for k in range(order + 1)))
 
 
-def spelling_table(examples: DataFrame, order: int = 4, max_contexts: int = 50_000) -> DataFrame:
+def spelling_table(examples: DataFrame, order: int = 4) -> DataFrame:
     """``gram, evidence``: the log-ratio of a string's last character after the others, in allowed against blocked URLs.
 
-    ``examples`` has ``url``, the boolean ``allowed`` and ``times``.  All are
-    counted; the model then keeps the ``max_contexts`` commonest strings, and
-    a string left out is judged by its shorter ending.
+    ``examples`` has ``url``, the boolean ``allowed`` and ``times``.  Every
+    string of up to ``order + 1`` characters is kept.
     """
     grams = _contexts(examples, order).select("allowed", "times", F.explode(F.array(*(f"gram{k}" for k in range(order + 1)))).alias("gram"))
     yes, no = (F.sum(F.when(F.col("allowed") == a, F.col("times")).otherwise(0)) for a in (True, False))
-    counts = stored(grams.groupBy("gram").agg(yes.alias("yes"), no.alias("no")).orderBy(F.desc(F.col("yes") + F.col("no")), "gram").limit(max_contexts))
+    counts = stored(grams.groupBy("gram").agg(yes.alias("yes"), no.alias("no")))
     before = counts.groupBy(F.length("gram").alias("size"), F.expr("left(gram, length(gram) - 1)").alias("context")).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     sized = counts.withColumns({"size": F.length("gram"), "context": F.expr("left(gram, length(gram) - 1)"), "shorter": F.expr("substring(gram, 2)")}).join(before, ["size", "context"])
     levels = []
@@ -79,11 +78,17 @@ def spelling_table(examples: DataFrame, order: int = 4, max_contexts: int = 50_0
 
 
 def spelling_evidence(urls: DataFrame, table: DataFrame, order: int = 4) -> DataFrame:
-    """``url, evidence`` for distinct URLs, the mean over all characters.  ``table`` is broadcast: its rows are limited where it is made."""
-    found = _contexts(urls.select("url"), order)
+    """``url, evidence`` for distinct URLs, the mean over all characters.
+
+    Equal strings are looked up once, each by its longest ending in ``table``.
+    """
+    spelled = _contexts(urls.select("url"), order).groupBy("url", F.col(f"gram{order}").alias("string")).agg(F.count("*").alias("times"))
+    found = spelled.select("string").distinct()
     for k in range(order, -1, -1):
-        found = found.join(F.broadcast(table.select(F.col("gram").alias(f"gram{k}"), F.col("evidence").alias(f"evidence{k}"))), f"gram{k}", "left")
-    return found.groupBy("url").agg(F.avg(F.coalesce(*(f"evidence{k}" for k in range(order, -1, -1)), F.lit(0.0))).alias("evidence"))
+        level = table.where(F.length("gram") == k + 1).select(F.col("gram").alias(f"gram{k}"), F.col("evidence").alias(f"evidence{k}"))
+        found = found.withColumn(f"gram{k}", F.expr(f"right(string, {k + 1})")).join(level, f"gram{k}", "left")
+    found = found.select("string", F.coalesce(*(f"evidence{k}" for k in range(order, -1, -1)), F.lit(0.0)).alias("evidence"))
+    return spelled.join(found, "string").groupBy("url").agg((F.sum(F.col("evidence") * F.col("times")) / F.sum("times")).alias("evidence"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -1,5 +1,7 @@
 """URL parts, rules and the spelling models, on addresses made up for the tests."""
 
+import random
+
 import pytest
 
 from shelfwise.llm import url_filter
@@ -38,5 +40,15 @@ def test_spelling_decides_where_no_rule_fits(spark):
     assert rows[121].evidence == pytest.approx(rows[122].evidence)
 
 
+def test_every_string_is_kept(spark):
+    rng = random.Random(3)
+    urls = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=12)) for _ in range(8000)]
+    spelled = ["^^^^" + u + "$" for u in urls]
+    want = {s[i - k : i + 1] for s in spelled for i in range(4, len(s)) for k in range(5)}
+    assert len(want) > 50_000
+    examples = spark.createDataFrame([(u, i % 2 == 0, 1) for i, u in enumerate(urls)], "url string, allowed boolean, times long")
+    assert {r.gram for r in url_filter.spelling_table(examples).collect()} == want
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
