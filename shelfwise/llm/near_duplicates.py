@@ -12,6 +12,7 @@ below them is a task of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
     shingles = zip(*(words[i:] for i in range(shingle_words))) if len(words) > shingle_words else iter([words])
     total, ones = 0, np.zeros(BITS, dtype=np.int64)
     while True:
-        hashes = np.fromiter((xxh64_intdigest(b" ".join(s), HASH_SEED) for s, _ in zip(shingles, range(CHUNK))), np.uint64)
+        hashes = np.fromiter((xxh64_intdigest(b" ".join(s), HASH_SEED) for s in islice(shingles, CHUNK)), np.uint64)
         if not len(hashes):
             break
         total += len(hashes)

@@ -27,6 +27,15 @@ def test_simhash_of_short_and_white_texts():
     assert nd.simhash("a b".encode(), 3) == nd.simhash("A B".encode(), 3)
 
 
+@pytest.mark.parametrize("chunk,words", [(16, 200), (nd.CHUNK, nd.CHUNK + 50)])
+def test_simhash_counts_every_shingle(monkeypatch, chunk, words):
+    monkeypatch.setattr(nd, "CHUNK", chunk)
+    text = [f"w{i * i}" for i in range(words)]
+    hashes = [xxh64_intdigest(" ".join(text[i : i + 3]).encode(), 42) for i in range(words - 2)]
+    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert nd.simhash(" ".join(text).encode(), 3) == np.uint64(want).view(np.int64)
+
+
 @pytest.mark.parametrize("most", [50_000, 8])
 def test_links_match_all_pairs(spark, most):
     rng = np.random.default_rng(5)
