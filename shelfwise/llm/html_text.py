@@ -11,7 +11,6 @@ known by its markup.
 from __future__ import annotations
 
 import os.path
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,7 +26,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video".split())
 ASIDE = frozenset("nav footer aside form button select textarea dialog menu".split())
 CONTENT = frozenset(("article", "main"))
-#: Words in a class, id or role that mark an element as something beside the text.
+#: Classes, ids and roles that mark an element as something beside the text.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "discussion disqus footer form gdpr menu modal nav navbar navigation newsletter notice popup promo promotion related replies search share sharing "
@@ -38,6 +37,7 @@ class Line(NamedTuple):
     text: str
     in_article: bool
     aside: bool
+    wrapped: bool  # the article as a whole stands in something beside the text
 
 
 class _Lines(HTMLParser):
@@ -47,14 +47,14 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, unseen, in an article, aside
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []  # tag, unseen, in an article, aside, wrapped
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            _, _, in_article, aside = self.open[-1] if self.open else ("", False, False, False)
-            self.lines.append(Line(text, in_article, aside))
+            _, _, *where = self.open[-1] if self.open else ("", False, False, False, False)
+            self.lines.append(Line(text, *where))
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -65,12 +65,14 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, unseen, in_article, aside = self.open[-1] if self.open else ("", False, False, False)
-        if tag not in CONTENT and tag not in ("html", "body"):
+        _, unseen, in_article, aside, wrapped = self.open[-1] if self.open else ("", False, False, False, False)
+        if tag in CONTENT and not any(t[0] == "article" for t in self.open):
+            aside, wrapped = False, wrapped or aside
+        elif tag not in CONTENT and tag not in ("html", "body"):
             values = dict(attrs)
-            words = re.findall(r"[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
+            words = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split()
             aside = aside or tag in ASIDE or (tag == "header" and not in_article) or not ASIDE_WORDS.isdisjoint(words) or "hidden" in values
-        self.open.append((tag, unseen or tag in UNSEEN, in_article or tag in CONTENT, aside))
+        self.open.append((tag, unseen or tag in UNSEEN, in_article or tag in CONTENT, aside, wrapped))
 
     def _close(self, tag) -> None:
         while self.open.pop()[0] != tag:
@@ -126,10 +128,14 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The page's own text: its article if it has one, else all that is neither shared nor beside the text."""
+    """The page's own text: its article if it has one, else all that is neither shared nor beside the text.
+
+    An article inside a form, side bar or the like counts only if there is no other.
+    """
     template = shared_lines([x.text for x in lines], [x.text for x in neighbour])
     left = [x for i, x in enumerate(lines) if (x.in_article or i not in template) and not x.aside]
-    return "\n".join(x.text for x in left if x.in_article) or "\n".join(x.text for x in left)
+    article = [x for x in left if x.in_article]
+    return "\n".join(x.text for x in [x for x in article if not x.wrapped] or article or left)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

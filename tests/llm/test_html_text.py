@@ -2,7 +2,9 @@
 
 import random
 
-from shelfwise.llm.html_text import extract_text, shared_lines, text_lines
+import pytest
+
+from shelfwise.llm.html_text import extract_text, main_text, shared_lines, text_lines
 
 ARTICLE = """<html><head><title>No</title><script>var a="<p>no</p>";</script></head><body class="with-sidebar"><header>Site</header>
 <nav><a href=/>Home</a></nav><div class="top-ad">Buy &amp; save</div><article><header><h1>Big &lt;news&gt;</h1></header>
@@ -45,5 +47,16 @@ def test_pages(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class='has-navigation'", "div class=sidebar", "form", "main><form"])
+def test_article_in_a_wrapper(wrapper):
+    page = f"<body><{wrapper}><nav>Home</nav><article><p>Story</p><div class='x share'>Share</div></article>"
+    assert main_text(text_lines(page), []) == "Story"
+
+
+def test_comments_made_of_articles():
+    page = "<main><p>Story</p><section id=comments><article>First!</article></section></main><aside><article>More</article></aside>"
+    assert main_text(text_lines(page), []) == "Story"
+
+
 def test_unclosed_markup():
     assert [x.text for x in text_lines("<div><p>a<div>b</p>c</span></div>d<!-- e -->f")] == ["a", "b", "c", "df"]
