@@ -8,8 +8,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_duplicates, html_text, mixing, near_duplicates, packing, quality, token_files, toxicity, url_filter, vector_search
-from shelfwise.llm.storage import shared_folder
+from shelfwise.llm import (
+    exact_duplicates,
+    filter_audit,
+    html_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    shingle_sets,
+    token_alignment,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from shelfwise.llm.storage import shared_folder, stored
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +108,40 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_folder(spark)}/tokens/{uuid.uuid4().hex}"
     token_files.write_tokens(_table(spark, root, "documents"), path, tokenizer_file(), end_id=2)
     return token_files.read_tokens(spark, path)
+
+
+def shingle_near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies: at least 85 of 100 distinct five-word shingles in common."""
+    groups = shingle_sets.near_duplicate_groups(_table(spark, root, "documents"), shingle_words=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language in every order, and which good and toxic documents go.
+
+    A: under 100 words.  B: under 80 distinct words in 100.  C: over one capital
+    letter in 10 characters.  D: holds a symbol of ``#$%&*|``.  E: repeats an
+    earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    measured = _table(spark, root, "documents").select(
+        "doc_id", "lang", F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct_words"), capitals.alias("capitals"),
+        F.length(text).alias("characters"), text.rlike("[#$%&*|]").alias("symbols"), F.sha2(text, 256).alias("text_hash"))
+    labels = _table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = filter_audit.mark_repeats(stored(measured)).join(labels, "doc_id", "left")
+    filters = {
+        "A": F.col("words") < 100,
+        "B": 100 * F.col("distinct_words") < 80 * F.col("words"),
+        "C": 100 * F.col("capitals") > 10 * F.col("characters"),
+        "D": F.col("symbols"),
+        "E": F.col("repeats"),
+    }
+    found = filter_audit.audit(docs, filters, {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}, F.col("lang"))
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens of a byte-level and a piece tokenizer, aligned with each other."""
+    return token_alignment.align(_table(spark, root, "documents"), tokenizer_file(name="byte_bpe_50k.json"), tokenizer_file(name="piece_bpe_32k.model"))
