@@ -10,8 +10,11 @@ agreements are counted on the signatures.  Pairs above the threshold are then
 confirmed on the full sets.
 
 A large group of near copies has far more pairs than are needed to connect it.
-Neighbours on the posting lists are therefore confirmed first; afterwards only
-pairs that are still in different components are counted.
+Each posting list therefore has a leader, the set with the fewest elements of
+its own, and pairs with leaders are confirmed first.  Afterwards only pairs that
+are still in different components are counted.  Of these, most that are not
+similar enough are seen by a bitmap of each set: two sets differ in at least as
+many elements as their bitmaps differ in bits.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ COORDINATES = 64
 MISS = 1e-6
 #: Postings of one value that a task compares with each other; longer lists are dealt out as pairs of such blocks.
 BLOCK = 2048
+#: Postings that share a leader.
+LED = 256
+#: Bits of a set's bitmap.
+BITMAP = 2048
 #: Shingle hashes that are multiplied at once.
 CHUNK = 1 << 14
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,38 +76,43 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return ((least ^ (least >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def bitmap(hashes: np.ndarray) -> bytes:
+    """One bit per remainder of the hashes: whether an odd number of elements has it."""
+    return np.packbits(np.bincount(hashes.view(np.int64) & (BITMAP - 1), minlength=BITMAP).astype(np.uint8) & 1).tobytes()
+
+
 def _signatures(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``id, n_shingles, set_id`` and ``signature`` of every row; a null text counts as empty."""
+    """``id, n_shingles, set_id, signature`` and ``bitmap`` of every row; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py() or b"", shingle_words) for t in batch.column(1)]
             columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
-                       pa.array([signature(s) for s in sets], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "signature"])
+                       pa.array([signature(s) for s in sets], pa.list_(pa.int32())), pa.array(map(bitmap, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "signature", "bitmap"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, f"id {kind}, n_shingles long, set_id binary, signature array<int>")
+    return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, f"id {kind}, n_shingles long, set_id binary, signature array<int>, bitmap binary")
 
 
 def _posted(sets: DataFrame, matches: int) -> DataFrame:
-    """Postings ``key, postings, node, n_shingles`` of each set under its rarest shared coordinate values.
+    """Postings ``key, postings, node, shared, n_shingles`` of each set under its rarest shared coordinate values.
 
-    ``postings`` is how many sets hold the value at all.
+    ``postings`` is how many sets hold the value at all, ``shared`` how many of the set's values others hold too.
     """
     every = sets.select("node", F.posexplode("signature").alias("place", "value")).select(
         "node", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("key"))
     shared = stored(every.groupBy("key").agg(F.count("*").alias("postings")).where("postings > 1"))
     ranked = join_counted(every, shared, "key", "postings").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("postings", "key"))).alias("values"))
     prefix = F.slice("values", F.lit(1), F.size("values") - matches + 1)
-    return ranked.where(F.size("values") >= matches).select("node", F.inline(prefix)).join(sets.select("node", "n_shingles"), "node")
+    return ranked.where(F.size("values") >= matches).select("node", F.size("values").alias("shared"), F.inline(prefix)).join(sets.select("node", "n_shingles"), "node")
 
 
-def _neighbours(posted: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that follow each other on a posting list, by set size; long lists are cut into several."""
-    part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("postings") / BLOCK))
-    before = F.lag("node").over(Window.partitionBy("key", "part").orderBy("n_shingles", "node"))
-    pairs = posted.withColumn("part", part).select(before.alias("a"), F.col("node").alias("b")).where("a IS NOT NULL")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _led(posted: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each posted set and the leader of its posting list; long lists are cut into several."""
+    part = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("postings") / LED))
+    leader = F.first("node").over(Window.partitionBy("key", "part").orderBy(F.desc("shared"), "n_shingles", "node"))
+    pairs = posted.withColumn("part", part).select("node", leader.alias("leader")).where("node <> leader")
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
@@ -130,6 +142,7 @@ def _matching(rows: pa.Table, matches: int, percent: int) -> pa.RecordBatch:
     lists = np.cumsum(np.any([np.diff(column(c), prepend=-1) != 0 for c in ("key", "low", "high")], axis=0))
     one_block = column("low") == column("high")
     values = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(-1, BITMAP // 64)
     found, at, step = [], np.arange(len(node)), 0
     while True:
         step += 1
@@ -139,6 +152,8 @@ def _matching(rows: pa.Table, matches: int, percent: int) -> pa.RecordBatch:
             break
         i = at[(component[at] != component[at + step]) & (one_block[at] | (own[at] != own[at + step]))]
         i = i[(values[i] == values[i + step]).sum(1) >= matches]
+        both, differ = size[i] + size[i + step], np.bitwise_count(bits[i] ^ bits[i + step]).sum(1, dtype=np.int64)
+        i = i[100 * (both - differ) >= percent * (both + differ)]
         found.append(np.stack([node[i], node[i + step]]))
     a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -151,8 +166,8 @@ def _open_pairs(posted: DataFrame, sets: DataFrame, roots: DataFrame, matches: i
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
     dealt = join_counted(named, mixed, "key", "length").withColumn("own", F.pmod(F.hash("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     keys = ["key", "low", "high"]
-    tasks = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sets.select("node", "signature"), "node")
-    tasks = tasks.select(*keys, "own", "node", "component", "n_shingles", "signature").repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "node")
+    tasks = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sets.select("node", "signature", "bitmap"), "node")
+    tasks = tasks.select(*keys, "own", "node", "component", "n_shingles", "signature", "bitmap").repartition(*keys).sortWithinPartitions(*keys, "n_shingles", "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -180,11 +195,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     matches = least_matches(percent)
     rows = stored(_signatures(docs, id_col, text_col, shingle_words))
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("bitmap").alias("bitmap"))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     posted = stored(_posted(sets, matches))
     confirm = lambda pairs: stored(_confirmed(stored(pairs), sets, docs, id_col, text_col, shingle_words, percent))
-    links = confirm(_neighbours(posted))
+    links = confirm(_led(posted))
     rest = confirm(_open_pairs(posted, sets, connected_components(links), matches, percent))
     roots = connected_components(links.union(rest))
     names = sets.join(roots, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
