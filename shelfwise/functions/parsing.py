@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 ID_PATTERN = r"^[0-9]+(\.0)?$"
 INT_PATTERN = r"^[0-9]+$"
 # A plain decimal number with a dot; a decimal comma, "N/A" or exponents do not parse.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Nor do over 18 digits before the dot: such a value could not be summed exactly.
+DECIMAL_PATTERN = r"^[+-]?0*[0-9]{1,18}(\.[0-9]+)?$"
 
 # Accepted sale date forms, in the order they are tried: (name, shape, Spark pattern).
 # A slash means day first; a dash with a trailing year means month first.  The

@@ -22,14 +22,17 @@ from shelfwise.operators import (
     dimensions,
     history,
     insights,
+    joins,
     layout,
     monitoring,
     quality,
+    reach,
     reports,
     stores,
 )
 from shelfwise.sources.landing import read_landed, read_lookup
-from shelfwise.sources.storage import new_run_dir, publish, publish_view, published_paths, read_published, read_table, write_table
+from shelfwise.sources.storage import new_run_dir, publish, publish_view, published_now, published_paths, read_published, read_table, write_table
+from shelfwise.sources.typed import LINE, landed_state, typed_parts, typed_transactions
 
 
 class Landing:
@@ -48,7 +51,17 @@ class Landing:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw("tx_feed"))
+        return self.lines.drop(*LINE)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The cleaned lines with their file, number and load time, typed once and stored."""
+        return typed_transactions(self.spark, self.root)
+
+    @cached_property
+    def single_lines(self) -> DataFrame:
+        """The lines without the rows that a restarted load repeats."""
+        return self.lines.dropDuplicates(["drop_id", "line_no"])
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -130,11 +143,20 @@ def publish_build(spark: SparkSession, root: str, paths: dict) -> None:
 
 def _store(spark: SparkSession, root: str, df: DataFrame, job: str, layer: str, name: str) -> DataFrame:
     """Write ``df`` to a fresh run folder of ``job``, make it the current ``<layer>/<name>``, and return the stored rows."""
+    state = landed_state(spark, root)  # what is landed before the rows are read
     path = write_table(df, f"{new_run_dir(spark, job)}/{layer}/{name}")
-    publish(spark, root, {f"{layer}/{name}": path})
+    publish(spark, root, {f"{layer}/{name}": path, f"{layer}/{name}@{state}": path})
     return read_table(spark, path)
 
 
+def _up_to_date(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A derived table as stored, if it was built from the files that are landed now; else built and stored first."""
+    stored = read_published(spark, root, f"{LAYER[name]}/{name}@{landed_state(spark, root)}")
+    if stored is not None:
+        return stored
+    return build_customer(spark, root) if name == "customer_profile" else build_gold(spark, root, name)
+
+
 # Bronze ------------------------------------------------------------------
 
 def bronze_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -185,8 +207,8 @@ def primary_store_loyalty(spark: SparkSession, root: str) -> DataFrame:
 def build_customer(spark: SparkSession, root: str, variant: str = "current") -> DataFrame:
     land = Landing(spark, root)
     profile = customers.customer_profile(land.transactions, land.clients, land.stores, AS_OF, variant)
-    job = "customer_profile" if variant == "current" else "legacy_customer_profile"
-    return _store(spark, root, profile, job, "silver", "customer")
+    name = "customer_profile" if variant == "current" else "legacy_customer_profile"
+    return _store(spark, root, profile, name, "silver", name)
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -206,22 +228,22 @@ def legacy_current_segment_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored customer rows per RFM segment, largest first."""
-    return reports.segment_distribution(build_customer(spark, root))
+    return reports.segment_distribution(_up_to_date(spark, root, "customer_profile"))
 
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored customer rows per status, largest first."""
-    return reports.status_distribution(build_customer(spark, root))
+    return reports.status_distribution(_up_to_date(spark, root, "customer_profile"))
 
 
 def store_type_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored customer rows per primary store type, largest first."""
-    return reports.store_type_distribution(build_customer(spark, root))
+    return reports.store_type_distribution(_up_to_date(spark, root, "customer_profile"))
 
 
 def rfm_by_store_type(spark: SparkSession, root: str) -> DataFrame:
     """Customer summary by segment, primary store type and status."""
-    return reports.rfm_by_store_type(build_customer(spark, root))
+    return reports.rfm_by_store_type(_up_to_date(spark, root, "customer_profile"))
 
 
 def approx_rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -314,17 +336,17 @@ def client_basket_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_summary_by_store_type(spark: SparkSession, root: str) -> DataFrame:
     """Mean of store mean basket sizes and total baskets per store type."""
-    return reports.basket_summary_by_store_type(basket_analysis_per_store(spark, root))
+    return reports.basket_summary_by_store_type(_up_to_date(spark, root, "basket_analysis_per_store"))
 
 
 def top_stores_by_clients(spark: SparkSession, root: str) -> DataFrame:
     """The ten stored client-count rows with the most clients."""
-    return reports.top_stores_by_clients(nb_clients_per_store(spark, root))
+    return reports.top_stores_by_clients(_up_to_date(spark, root, "nb_clients_per_store"))
 
 
 def trend_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stored trend rows per direction."""
-    return reports.trend_distribution(product_trend_per_store(spark, root))
+    return reports.trend_distribution(_up_to_date(spark, root, "product_trend_per_store"))
 
 
 # Data checks ---------------------------------------------------------------
@@ -416,15 +438,31 @@ def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False)
 
 
 def gold_outputs_present(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the gold tables and reports, per table, its row count and whether it is present."""
-    run_dir = new_run_dir(spark, "gold_outputs_present")
-    _, paths = build_all(spark, root, run_dir)
-    report = quality.outputs_present(spark, {n: paths[n] for n in quality.GOLD_TABLES})
+    """The row count of each stored gold table and whether it is present; fails when one is missing or empty.
+
+    Tables are built only where none was ever stored; one that was deleted since is missing.
+    """
+    names = {name: f"gold/{name}" for name in quality.GOLD_TABLES}
+    if not names.values() & published_now(spark, root, "gold/").keys():
+        _, paths = build_all(spark, root, new_run_dir(spark, "gold_outputs_present"))
+        publish_build(spark, root, paths)
+    current = published_now(spark, root, "gold/")
+    report = quality.outputs_present(spark, {name: current.get(place) for name, place in names.items()})
     if report.where(~report["present"]).limit(1).count():
         raise RuntimeError("a gold table is missing or empty")
     return report
 
 
+def output_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Some rows of the stored customer and store KPI tables as JSON, with each table's row count."""
+    shown = []
+    for name in DERIVED:
+        table = _up_to_date(spark, root, name)
+        rows = reports.preview(table, 100 if name == "customer_profile" else 20)
+        shown.append(rows.select(F.lit(name).alias("table_name"), "row_no", F.lit(table.count()).alias("total_rows"), "record"))
+    return reduce(DataFrame.unionAll, shown)
+
+
 # Feed monitoring -----------------------------------------------------------
 
 def unmapped_brands(spark: SparkSession, root: str) -> DataFrame:
@@ -544,17 +582,20 @@ def partition_transactions_by_date(spark: SparkSession, root: str) -> DataFrame:
 def weekly_table_layout(spark: SparkSession, root: str) -> DataFrame:
     """Cluster the customer and three store KPI tables on their policy columns.
 
-    Each table is rewritten to a new path; its view is switched to the new
-    files only when they hold exactly the source rows.
+    Each table is rewritten to a new path; readers of all sessions are switched
+    to the new files only when they hold exactly the source rows.
     """
-    run_dir = new_run_dir(spark, "weekly_table_layout")
-    stored, _ = build_all(spark, root, f"{run_dir}/source")
+    run_dir, state = new_run_dir(spark, "weekly_table_layout"), landed_state(spark, root)
+    stored, paths = build_all(spark, root, f"{run_dir}/source")
+    publish_build(spark, root, paths)
     results = []
     for name, columns in ZORDER_POLICY.items():
         source = stored[name]
         rewritten = layout.zorder(spark, source, f"{run_dir}/clustered/{name}", columns)
         ok = layout.same_rows(source, rewritten)
         if ok:
+            places = (f"{LAYER[name]}/{name}", f"{LAYER[name]}/{name}@{state}")
+            publish(spark, root, dict.fromkeys(places, f"{run_dir}/clustered/{name}"))
             publish_view(rewritten, name)
         results.append((name, source.count(), rewritten.count(), ok))
     return spark.createDataFrame(results, "table_name string, rows_before bigint, rows_after bigint, same_rows boolean")
@@ -592,6 +633,52 @@ def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return insights.store_sales_forecast(Landing(spark, root).transactions, "2026-03-18")
 
 
+def sales_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale line with the product and client details that were current when it was loaded."""
+    land = Landing(spark, root)
+    products = cleaning.clean_products(land.raw("product_feed"), land.aliases, keep=VERSION_COLUMNS)
+    clients = cleaning.clean_clients(land.raw("client_feed"), keep=VERSION_COLUMNS)
+    lines = land.single_lines.select(*LINE, "transaction_date", "product_id", "client_id", "quantity", "spend")
+    known = joins.as_known(lines, products, "product_id", ("ean", "brand"), "product_known_at")
+    return joins.as_known(known, clients, "client_id", ("job", "email", "account_id"), "client_known_at").drop("loaded_at")
+
+
+def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by date, brand and store type, with every subtotal and the grand total."""
+    return reach.sales_subtotals(Landing(spark, root).single_lines, product_dimension_upsert(spark, root), store_dimension_upsert(spark, root))
+
+
+def client_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated clients of the last 7, 30, 90 and 365 days up to ``AS_OF``, per store and over all.
+
+    Each stored part of the lines has its own daily summaries; only parts without them are read.
+    """
+    parts = {f"gold/client_days@{part}": part for part in typed_parts(spark, root)}
+    stored = published_now(spark, root, "gold/client_days@")
+    run_dir = new_run_dir(spark, "client_reach")
+    new = {name: write_table(reach.client_days(read_table(spark, part)), f"{run_dir}/client_days_{i}") for i, (name, part) in enumerate(parts.items()) if name not in stored}
+    if new:
+        publish(spark, root, new)
+    return reach.client_reach(spark.read.parquet(*({**stored, **new}[name] for name in parts)), AS_OF)
+
+
+def overlapping_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of transaction drops whose sale dates overlap, and how many receipts both hold."""
+    return reports.overlapping_drops(Landing(spark, root).lines, "2020-01-01", "2026-04-16")
+
+
+def nearby_stores(spark: SparkSession, root: str, radius_km: float = 10) -> DataFrame:
+    """Each store's other stores within ``radius_km``, and in any case its nearest."""
+    located = store_dimension_upsert(spark, root).where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    found = joins.near_points(located.select(F.col("store_id").alias("store"), "latitude", "longitude"), "store", radius_km)
+    return found.select(F.col("store").alias("store_id"), F.col("near_store").alias("near_store_id"), "distance_km", "is_nearest")
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's online events, grouped into visits."""
+    return reach.user_visits(read_landed(spark, root, "events"))
+
+
 # Exports and records ---------------------------------------------------------
 
 def customer_changes(spark: SparkSession, root: str, last_export: str = "2026-04-08", as_of: str = AS_OF) -> DataFrame:

@@ -83,6 +83,22 @@ def published_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     return [r["path"] for r in register.where(F.col("name") == name).orderBy("published_at").collect()]
 
 
+def published_now(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
+    """Current path of every published table whose name starts with ``prefix``."""
+    try:
+        register = spark.read.schema("name string, path string, published_at timestamp").parquet(_register(spark, root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["name"]: r["path"] for r in register.where(F.col("name").startswith(prefix)).groupBy("name").agg(F.max_by("path", "published_at").alias("path")).collect()}
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder and read it back, so that later steps start from files."""
+    return read_table(df.sparkSession, write_table(df, f"{new_run_dir(df.sparkSession, job)}/staged"), df.schema)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of table ``name``, or None before the first."""
     paths = published_paths(spark, root, name)

@@ -3,9 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelfwise.functions import parse_decimal
+from shelfwise.operators import changes
 from shelfwise.plans import landing_jobs as jobs
-from shelfwise.sources.landing import read_landed
-from shelfwise.sources.storage import new_run_dir, read_published
+from shelfwise.sources.landing import LANDED_SCHEMAS, read_landed
+from shelfwise.sources.storage import new_run_dir, publish, read_published
+from shelfwise.streaming import hourly
 
 
 def _feed(spark, root, feed, until=None):
@@ -67,3 +73,64 @@ def test_catalog_lists_every_column(spark, small_root):
     stores = read_landed(spark, small_root, "store_feed").count()
     row = catalog["bronze_stores", "store_id"]
     assert (row.position, row.type) == (1, "bigint") and 0 < row.row_count <= stores and row.min_number >= 0 and row.min_date is None
+
+
+def test_older_rules_leave_the_current_customer_table_alone(spark, small_root):
+    current = _rows(jobs.customer_profile(spark, small_root))
+    jobs.legacy_customer_profile(spark, small_root)
+    assert _rows(read_published(spark.newSession(), small_root, "silver/customer_profile")) == current
+
+
+def test_layout_switches_readers_and_a_deleted_table_is_missing(spark, small_root):
+    landing = new_run_dir(spark, "test_landing")
+    for name in LANDED_SCHEMAS:
+        read_landed(spark, small_root, name).write.parquet(f"{landing}/{name}.parquet")
+    assert all(r.same_rows for r in jobs.weekly_table_layout(spark, landing).collect())
+    for table in ("gold/nb_clients_per_store", "silver/customer_profile"):
+        assert "/clustered/" in read_published(spark.newSession(), landing, table).inputFiles()[0]
+    assert jobs.gold_outputs_present(spark, landing).count() == 3
+    publish(spark, landing, {"gold/nb_clients_per_store": f"{landing}/no_such_folder"})
+    with pytest.raises(RuntimeError):
+        jobs.gold_outputs_present(spark, landing)
+
+
+def test_reports_follow_new_loads(spark, odd_root):
+    landing = new_run_dir(spark, "test_landing")
+    feed = _feed(spark, odd_root, "tx_feed")
+    early = feed.where(feed.loaded_at < _middle(feed))
+    early.write.parquet(f"{landing}/tx_feed.parquet")
+    first = jobs.baskets(spark, landing)
+    assert _rows(jobs.baskets(spark, landing)) == _rows(first)
+    feed.where(feed.loaded_at >= _middle(feed)).write.mode("append").parquet(f"{landing}/tx_feed.parquet")
+    assert _rows(jobs.baskets(spark, landing)) == _rows(jobs.baskets(spark, odd_root))
+
+
+def test_ledger_books_a_load_date_once_it_is_over(spark):
+    line = lambda hour: ("1", "2", "2026-03-01", "9", "0", "3", "1", "2.5", "4", 1, hour, dt.datetime(2026, 3, 2, hour))
+    feed = lambda *hours: spark.createDataFrame([line(h) for h in hours], LANDED_SCHEMAS["tx_feed"])
+    none = spark.createDataFrame([], "booked_on date")
+    at = lambda day: F.lit(dt.datetime(2026, 3, day, 12))
+    assert not changes.new_ledger_entries(feed(8), none, at(2)).count()
+    assert [r.lines for r in changes.new_ledger_entries(feed(8, 15), none, at(3)).collect()] == [2]
+
+
+def test_a_number_too_large_to_add_is_none(spark):
+    texts = spark.createDataFrame([("9" * 32,), ("000000000000000000000012.5",), ("-3",)], "t string")
+    assert [r[0] for r in texts.select(parse_decimal("t")).collect()] == [None, 12.5, -3.0]
+
+
+def test_hours_are_published_once_and_late_lines_are_corrections(spark):
+    run = new_run_dir(spark, "test_hours")
+    schema = "loaded_at timestamp, transaction_date date, hour int, store_id long, quantity double, spend double"
+    sale = lambda day, hour: (dt.datetime(2026, 3, day, hour), dt.date(2026, 3, 1), 14, 7, 1.0, 2.0)
+
+    def book(*loads):
+        for load in loads:
+            spark.createDataFrame([load], schema).coalesce(1).write.mode("append").parquet(f"{run}/lines")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/lines")
+        hourly.book_hours(stream, run, f"{run}/checkpoint").awaitTermination()
+        return {(r.entry, r.lines) for r in hourly.hourly_sales(spark, run).collect()}
+
+    assert book(sale(1, 15), sale(2, 15)) == set()  # loaded right when the hour closes: still on time
+    assert book(sale(2, 16)) == {("published", 2), ("correction", 1)}
+    assert book(sale(3, 1), (dt.datetime(2026, 3, 3, 2), None, None, 7, 1.0, None)) == {("published", 2), ("correction", 2), ("correction", 1)}
