@@ -27,17 +27,14 @@ LANDED_SCHEMAS = {
 }
 
 
-def read_landed(spark: SparkSession, root: str, name: str, spread: int = 0) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` from the landing folder ``root``.
 
     Known tables are read with their declared schema (no inference pass; a
-    column absent from the files reads as NULL).  ``spread`` deals the lines out to
-    that many partitions before they are parsed, by file and line; that pays
-    for a feed written as a few large row groups.
+    column absent from the files reads as NULL).
     """
     reader = spark.read.schema(LANDED_SCHEMAS[name]) if name in LANDED_SCHEMAS else spark.read
-    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return df.repartition(spread, "drop_id", "line_no") if spread else df
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_lookup(spark: SparkSession, root: str) -> DataFrame:
