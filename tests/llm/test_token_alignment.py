@@ -51,7 +51,7 @@ def plain(aligner, texts):
     return out
 
 
-@pytest.mark.parametrize("words", [500_000, 7])
+@pytest.mark.parametrize("words", [200_000, 7])
 def test_alignment_matches_whole_texts(spark, monkeypatch, words):
     monkeypatch.setattr(ta, "CHUNK_WORDS", words)
     rng = random.Random(5)
