@@ -9,16 +9,24 @@ cut into blocks.  The highest weight of each term in each block bounds every
 score in the block, so most blocks are never opened and the result is still exact.
 The examples vote by similarity; a logistic curve, fitted on the examples
 with each one left out of its own vote, turns the vote into a probability.
+
+Texts never reach the driver: tasks count their terms, one task joins the counts
+of the examples, and the driver only passes the compressed numbers on.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,27 +38,44 @@ DOUBT = 4.0
 FIRST_SHARES = (0.01, 0.002, 0.0)
 #: Distinct words whose terms a worker remembers.
 REMEMBERED = 500_000
+#: Bytes of a fitted model in one row on its way to the driver.
+CHUNK = 1 << 20
 
 
-def terms_of(word: str) -> list[str]:
-    """A lower-cased word and its starts, marked by ``^``."""
-    return [word, *("^" + word[:n] for n in STARTS if len(word) > n)]
-
+def terms_of(word: str) -> list[int]:
+    """Hashes of a lower-cased word and its starts, marked by ``^``."""
+    return [xxhash.xxh64_intdigest(t) for t in (word, *("^" + word[:n] for n in STARTS if len(word) > n))]
 
-class _Known(dict):
-    """Word -> its terms in the vocabulary, worked out on first sight."""
 
-    def __init__(self, vocabulary: dict[str, int]):
-        self.vocabulary = vocabulary
+class _Hashes(dict):
+    """Word -> its terms, worked out on first sight."""
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> list[int]:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = tuple(self.vocabulary[t] for t in terms_of(word) if t in self.vocabulary)
+        found = self[word] = self.terms(word)
         return found
 
-    def __reduce__(self):
-        return _Known, (self.vocabulary,)
+    def terms(self, word: str) -> list[int]:
+        return terms_of(word)
+
+
+class _Known(_Hashes):
+    """Word -> the places of its terms in a sorted vocabulary; the last entry stands for no term."""
+
+    def __init__(self, vocabulary: np.ndarray):
+        self.vocabulary = vocabulary
+
+    def terms(self, word: str) -> list[int]:
+        terms = np.array(terms_of(word), np.uint64)
+        at = self.vocabulary.searchsorted(terms)
+        return at[self.vocabulary[at] == terms].tolist()
+
+
+def count_terms(text: str | None, terms: _Hashes, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms of a text in ascending order, and how often each occurs."""
+    words = WORD.findall((text or "").lower())
+    return np.unique(np.fromiter(chain.from_iterable(map(terms.__getitem__, words)), kind), return_counts=True)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,36 +86,38 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class NearestExamples:
-    """Block-max inverted index over labelled examples.  ``labels`` holds 0 and 1."""
+    """Block-max inverted index over labelled examples.
+
+    ``counts`` holds each example's terms and their numbers, from ``count_terms``; ``labels`` holds 0 and 1.
+    """
 
-    def __init__(self, ids: list, texts: list[str | None], labels: list[int], neighbours: int = 15, block: int = 64):
+    def __init__(self, ids: list, counts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], neighbours: int = 15, block: int = 64):
         self.neighbours, self.block = neighbours, block
         labels = np.asarray(labels, dtype=np.float64)
-        words = {w for text in texts for w in WORD.findall((text or "").lower())}
-        self.known = _Known({t: i for i, t in enumerate(sorted({t for w in words for t in terms_of(w)}))})
-        vectors = [self.count(t) for t in texts]
-        self.weight = self._term_weights(vectors, labels)
-        vectors = [(t, w.astype(np.float32)) for t, w in (self.weigh(*v) for v in vectors)]
-        blank = np.array([not len(t) for t, _ in vectors], dtype=bool)
+        size = np.array([len(t) for t, _ in counts], dtype=np.int64)
+        self.vocabulary, term = np.unique(np.concatenate([t for t, _ in counts] or [[]]).astype(np.uint64), return_inverse=True)
+        self.weight = np.append(self._term_weights(term, np.repeat(labels, size), labels), 0.0)
+        self.vocabulary = np.append(self.vocabulary, np.uint64(2**64 - 1))
         #: What a text without any known term gets: the share among such examples.
-        self.blank_vote = (labels[blank].sum() + labels.mean()) / (blank.sum() + 1) if len(labels) else 0.0
-        order = sorted(np.flatnonzero(~blank), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], -vectors[i][1].max(), i))  # alike examples share blocks
+        self.blank_labels = labels[size == 0]
+        self.blank_vote = (self.blank_labels.sum() + labels.mean()) / (len(self.blank_labels) + 1) if len(labels) else 0.0
+        vectors = [(t.astype(np.int32), n.astype(np.uint32)) for t, (_, n) in zip(np.split(term, np.cumsum(size)[:-1]), counts)]
+        first = {}
+        for i in np.flatnonzero(size):
+            weights = self.weigh(*vectors[i])[1]
+            first[i] = (vectors[i][0][weights.argmax()], -weights.max(), i)
+        order = sorted(first, key=first.get)  # alike examples share blocks
         self.ids, self.labels = [ids[i] for i in order], labels[order] if order else np.zeros(0)
-        self._index([vectors[i] for i in order])
-        del words, vectors
-        self.known.clear()
+        self.vector_start = np.concatenate(([0], np.cumsum(size[order], dtype=np.int64))) if order else np.zeros(1, np.int64)
+        self.vector_term = np.concatenate([vectors[i][0] for i in order] or [[]]).astype(np.int32)
+        self.vector_count = np.concatenate([vectors[i][1] for i in order] or [[]]).astype(np.uint32)
         self.curve = np.array([0.0, 0.0])
-        votes = np.full(len(labels), self.blank_vote)
-        for place, i in enumerate(order):
-            votes[i] = self.vote(*self.nearest(*self._vector(place), skip=place))
-        self._calibrate(votes, labels)
 
-    def _term_weights(self, vectors, labels) -> np.ndarray:
+    def _term_weights(self, term: np.ndarray, label: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Inverse document frequency times the squared log-odds by which the term speaks for either label."""
-        term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
-        seen = np.bincount(term, minlength=len(self.known.vocabulary))
-        toxic = np.bincount(term, np.repeat(labels, [len(t) for t, _ in vectors]), len(seen))
-        idf = np.log((len(vectors) + 1) / (seen + 0.5))
+        seen = np.bincount(term, minlength=len(self.vocabulary))
+        toxic = np.bincount(term, label, len(seen))
+        idf = np.log((len(labels) + 1) / (seen + 0.5))
         share = labels.mean() if len(labels) else 0
         if not 0 < share < 1:
             return idf
@@ -98,31 +125,27 @@ class NearestExamples:
         return idf * np.log(odds * (1 - share) / share) ** 2
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        counts: dict[int, int] = {}
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            for term in self.known[word]:
-                counts[term] = counts.get(term, 0) + n
-        return np.fromiter(counts.keys(), np.int32, len(counts)), np.fromiter(counts.values(), np.float32, len(counts))
+        """The places of a text's known terms in the vocabulary, and how often each occurs."""
+        self._invert()
+        return count_terms(text, self.known, np.int32)
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = (1 + np.log(counts)) * self.weight[terms]
         return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
-    def _index(self, vectors) -> None:
-        """The examples' vectors one after the other, and their index."""
-        size = [len(t) for t, _ in vectors]
-        self.vector_start = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-        self.vector_term = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
-        self.vector_weight = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float32)
-        self._invert()
-
     def _vector(self, place: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.vector_start[place], self.vector_start[place + 1])
         return self.vector_term[part], self.vector_weight[part]
 
     def _invert(self) -> None:
-        """Postings by term and example; a cell is what one term has in one block."""
-        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.vector_start))
+        """Once in each process: weights and postings by term and example; a cell is what one term has in one block."""
+        if hasattr(self, "known"):
+            return
+        size = np.diff(self.vector_start)
+        weight = ((1 + np.log(self.vector_count)) * self.weight[self.vector_term]).astype(np.float32)
+        norm = np.sqrt(np.add.reduceat(weight.astype(np.float64) ** 2, self.vector_start[:-1])) if len(size) else np.zeros(0)
+        self.vector_weight = weight / np.repeat(np.maximum(norm, 1e-12), size).astype(np.float32)
+        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), size)
         order = np.argsort(self.vector_term, kind="stable")
         term, self.posting_example, self.posting_weight = self.vector_term[order], example[order], self.vector_weight[order]
         block = self.posting_example // self.block
@@ -133,14 +156,7 @@ class NearestExamples:
         self.highest = np.zeros(len(self.weight))
         np.maximum.at(self.highest, term[first], self.cell_highest)
         self.text = np.zeros(len(self.weight))  # one text's weights while it is compared
-
-    def __getstate__(self) -> dict:
-        """Without the index, which is quicker made anew than sent."""
-        return {k: v for k, v in self.__dict__.items() if not k.startswith(("posting_", "cell_")) and k not in ("term_start", "highest", "text")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._invert()
+        self.known = _Known(self.vocabulary)
 
     def _above(self, terms, weights, rest: float, skip: int) -> tuple[np.ndarray, float]:
         """Examples that may be among the nearest, if other terms add at most ``rest``, and what the last of the nearest has at least."""
@@ -179,8 +195,7 @@ class NearestExamples:
             if rest[used] < least - 1e-8:
                 break
         self.text[terms] = weights
-        at, of = _ranges(self.vector_start[found], self.vector_start[found + 1])
-        cosine = np.bincount(of, self.vector_weight[at] * self.text[self.vector_term[at]], len(found))
+        cosine = np.array([self.text[t] @ w for t, w in map(self._vector, found)])
         self.text[terms] = 0
         best = np.lexsort((found, -cosine.round(9)))[: self.neighbours]
         return found[best], cosine[best]
@@ -190,24 +205,48 @@ class NearestExamples:
         doubt = 0.1
         return float((cosine @ self.labels[found] + doubt * self.blank_vote) / (cosine.sum() + doubt))
 
-    def _calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
-        """Logistic curve by Newton's method, with a weak pull to 0."""
+    def left_out_votes(self, places: Iterable[int]) -> list[float]:
+        """The votes on indexed examples, each without its own."""
+        self._invert()
+        return [self.vote(*self.nearest(*self._vector(p), skip=p)) for p in places]
+
+    def calibrate(self, votes: np.ndarray) -> None:
+        """Fit the logistic curve to the left-out votes of all indexed examples: Newton's method, with a weak pull to 0."""
+        votes = np.append(votes, np.full(len(self.blank_labels), self.blank_vote))
+        labels = np.append(self.labels, self.blank_labels)
         x = np.stack([np.ones(len(votes)), votes], 1)
         for _ in range(50 if len(votes) else 0):
             p = 1 / (1 + np.exp(-np.clip(x @ self.curve, -30, 30)))
             slope = x.T @ (labels - p) - 1e-2 * self.curve
             self.curve = self.curve + np.linalg.solve((x.T * (p * (1 - p))) @ x + 1e-2 * np.eye(2), slope)
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Probability of label 1, and the examples it rests on, nearest first."""
+    def judge(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
+        """Probability of label 1, and the places and cosines of the examples it rests on."""
         terms, counts = self.count(text)
         found, cosine = self.nearest(*self.weigh(terms, counts)) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
         vote = self.vote(found, cosine) if len(found) else self.blank_vote
-        p = 1 / (1 + np.exp(-np.clip(self.curve @ (1, vote), -30, 30)))
-        return float(p), [{"id": self.ids[i], "label": int(self.labels[i]), "similarity": float(c)} for i, c in zip(found, cosine)]
+        return float(1 / (1 + np.exp(-np.clip(self.curve @ (1, vote), -30, 30)))), found, cosine
+
+    def score(self, text: str | None) -> tuple[float, list[dict]]:
+        """Probability of label 1, and the examples it rests on, nearest first."""
+        p, found, cosine = self.judge(text)
+        return p, [{"id": self.ids[i], "label": int(self.labels[i]), "similarity": float(c)} for i, c in zip(found, cosine)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = 8_000) -> NearestExamples:
+class Fitted(NamedTuple):
+    """Examples that every worker holds once, and the curve fitted to their votes."""
+
+    shared: Broadcast
+    curve: np.ndarray
+    id_type: str
+
+    def load(self) -> NearestExamples:
+        examples = self.shared.value
+        examples.curve = self.curve
+        return examples
+
+
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = 8_000) -> Fitted:
     """Index at most ``max_examples`` labelled documents, picked evenly by a hash of the id.
 
     Rows without an id or label are left out; of several labels for one id the
@@ -216,36 +255,65 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ids = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
            .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
            .orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(ids), "id").toPandas()
-    rows = rows.sort_values(["id", "text"]).drop_duplicates("id")
-    return NearestExamples(rows["id"].tolist(), rows["text"].tolist(), rows["label"].tolist())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(ids), "id").groupBy("id").agg(F.first("label").alias("label"), F.min("text").alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
+        for batch in batches:
+            counts = [count_terms(t.as_py(), hashes) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array([c[i].tobytes() for c in counts], pa.binary()) for i in (0, 1))], ["id", "label", "terms", "counts"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns)), key=lambda r: r[0])
+        counts = [(np.frombuffer(r[2], np.uint64), np.frombuffer(r[3], np.int64)) for r in rows]
+        data = zlib.compress(pickle.dumps(NearestExamples([r[0] for r in rows], counts, [r[1] for r in rows])), 1)
+        for i in range(0, len(data), CHUNK):
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([data[i : i + CHUNK]], pa.binary())], ["place", "data"])
+
+    counted = texts.mapInArrow(count, f"id {id_type}, label int, terms binary, counts binary")
+    chunks = counted.repartition(1).mapInArrow(index, "place long, data binary").collect()
+    spark = docs.sparkSession
+    examples = pickle.loads(zlib.decompress(b"".join(r.data for r in sorted(chunks)))) if chunks else NearestExamples([], [], [])
+    shared = spark.sparkContext.broadcast(examples)
+
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = shared.value.left_out_votes(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(votes, pa.float64())], ["id", "vote"])
+
+    votes = spark.range(len(examples.ids)).mapInArrow(left_out, "id long, vote double").collect()
+    examples.calibrate(np.array([r.vote for r in sorted(votes)]))
+    return Fitted(shared, examples.curve, id_type)
 
 
-def score(docs: DataFrame, model: NearestExamples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Fitted, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, score, evidence`` for every row, null and empty texts too.
 
     ``score`` is the probability that the text is toxic; ``evidence`` lists the
     nearest examples with their labels and similarities.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
-    example = pa.list_(pa.struct([("id", pa.int64()), ("label", pa.int32()), ("similarity", pa.float64())]))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    found = f"array<struct<id:{model.id_type},label:int,similarity:double>>"
+    example = pa.list_(pa.struct([("id", {"int": pa.int32(), "string": pa.string()}.get(model.id_type, pa.int64())), ("label", pa.int32()), ("similarity", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = model.load()
         for batch in batches:
-            scores, evidence = zip(*(shared.value.score(t.as_py()) for t in batch.column(1))) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, example)], [id_col, "score", "evidence"])
+            scores, evidence = zip(*(examples.score(t.as_py()) for t in batch.column(1))) if len(batch) else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, example)], ["id", "score", "evidence"])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double, evidence array<struct<id:long,label:int,similarity:double>>")
+    return rows.mapInArrow(run, f"id {kind}, score double, evidence {found}").withColumnRenamed("id", id_col)
 
 
-def keep_clean(docs: DataFrame, model: NearestExamples, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def keep_clean(docs: DataFrame, model: Fitted, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose score is below ``threshold``, with their columns as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = model.load()
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < threshold for t in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([examples.judge(t.as_py())[0] < threshold for t in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

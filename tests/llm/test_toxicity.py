@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import toxicity
-from shelfwise.llm.toxicity import NearestExamples
+from shelfwise.llm.toxicity import NearestExamples, count_terms
 
 RUDE = ["zorkface", "blaghead", "grimwit", "snotling"]
 
@@ -22,10 +22,17 @@ def corpus(n, seed):
     return texts, labels
 
 
+def trained(texts, labels, **options):
+    hashes = toxicity._Hashes()
+    model = NearestExamples(list(range(len(texts))), [count_terms(t, hashes) for t in texts], labels, **options)
+    model.calibrate(np.array(model.left_out_votes(range(len(model.ids)))))
+    return model
+
+
 @pytest.fixture(scope="module")
 def model():
     texts, labels = corpus(400, 1)
-    return NearestExamples(list(range(400)), texts, labels, block=8)
+    return trained(texts, labels, block=8)
 
 
 def test_nearest_equals_all_cosines(model):
@@ -53,13 +60,13 @@ def test_new_texts_are_told_apart(model):
 def test_rare_insult_among_many_examples():
     texts, labels = corpus(3000, 5)
     rare = [t + " bogwump" for t, y in zip(*corpus(40, 6)) if not y][:7]
-    model = NearestExamples(list(range(3006)), texts + rare[:6], labels + [1] * 6)
+    model = trained(texts + rare[:6], labels + [1] * 6)
     assert model.score(rare[6])[0] >= 0.5 > model.score(rare[6].removesuffix(" bogwump"))[0]
 
 
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_examples_of_one_kind_or_none(labels):
-    model = NearestExamples(list(range(len(labels))), ["a b"] * len(labels), labels)
+    model = trained(["a b"] * len(labels), labels)
     assert 0 <= model.score("a b")[0] <= 1
 
 
@@ -72,3 +79,12 @@ def test_fit_and_score_on_odd_rows(spark):
     assert len(out) == docs.count() and all(0 <= r.score <= 1 for r in out)
     assert {r.doc_id for r in out if r.score >= 0.5} == {None, *(i for i, y in enumerate(labels) if y)}
     assert toxicity.score(docs.limit(0), model).count() == 0
+    assert {r.doc_id for r in toxicity.keep_clean(docs, model).collect()} == {r.doc_id for r in out if r.score < 0.5}
+
+
+def test_text_ids_and_no_examples(spark):
+    docs = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(corpus(40, 7)[0])], "doc_id string, text string")
+    marks = spark.createDataFrame([(f"d{i}", int(i % 4 == 0)) for i in range(40)], "doc_id string, toxic int")
+    out = toxicity.score(docs, toxicity.fit(docs, marks)).collect()
+    assert all(e.id.startswith("d") for r in out for e in r.evidence) and any(r.evidence for r in out)
+    assert toxicity.score(docs, toxicity.fit(docs, marks.limit(0))).count() == 40
