@@ -10,6 +10,7 @@ a narrow table and brings one number per domain to the driver.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from math import log
 
@@ -18,38 +19,40 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
 
+#: Up to this size the word table is sent to every task; a larger one is joined by word.
+BROADCAST_BYTES = 64 << 20
+
 
 def words(text_col: str) -> Column:
     """Lower-cased words between white space, full stops and commas."""
     return F.split(F.translate(F.lower(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))), "\n\t\r.,", "     "), " ")
 
 
-def word_table(docs: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text", domain_col: str = "lang", max_labelled: int = 4_000, max_words: int = 20_000) -> tuple[DataFrame, list[float]]:
+def word_table(docs: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text", domain_col: str = "lang", max_labelled: int = 4_000) -> tuple[DataFrame, list[float]]:
     """``word`` with ``weights``, the log-likelihood of the word in each domain; and each domain's log prior.
 
     Learned from at most ``max_labelled`` documents with a listed domain, picked
-    evenly by a hash of the id, and limited to the ``max_words`` commonest words.
+    evenly by a hash of the id; every word of theirs is kept.
     """
     ids = docs.where(F.col(domain_col).isin(domains) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("picked")).distinct().orderBy(F.xxhash64("picked"), "picked").limit(max_labelled)
     labelled = docs.join(F.broadcast(ids), F.col(id_col) == F.col("picked")).where(F.col(domain_col).isin(domains))
     each = [F.count_if(F.col("domain") == d) for d in domains]
     seen = labelled.select(F.col(domain_col).alias("domain")).agg(*(c.alias(f"n{i}") for i, c in enumerate(each))).first()
     counts = stored(labelled.select(F.col(domain_col).alias("domain"), F.explode(words(text_col)).alias("word")).where("word <> ''")
-                    .groupBy("word").agg(F.array(*each).alias("counts"), F.count("*").alias("total"))
-                    .orderBy(F.desc("total"), "word").limit(max_words))
-    totals = counts.agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in range(len(domains)))).first()
+                    .groupBy("word").agg(F.array(*each).alias("counts")))
+    totals = counts.agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in range(len(domains))), F.sum(F.octet_length("word") + 32 + 8 * len(domains))).first()
     weights = F.array(*(F.log((F.col("counts")[i] + 0.5) / F.lit((totals[i + 1] or 0) + 0.5 * (totals[0] + 1))) for i in range(len(domains))))
-    return counts.select("word", weights.alias("weights")), [log((n + 1) / (sum(seen) + len(domains))) for n in seen]
+    table = counts.select("word", weights.alias("weights"))
+    return F.broadcast(table) if (totals[-1] or 0) <= BROADCAST_BYTES else table, [log((n + 1) / (sum(seen) + len(domains))) for n in seen]
 
 
 def memberships(docs: DataFrame, table: DataFrame, priors: list[float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, tokens`` and ``posterior``, an array with one probability per domain, for every id.
 
     ``tokens`` counts words.  A text without known words gets the priors.  Rows
-    that share an id, or have none, are judged together.  ``table`` is
-    broadcast: its rows are limited where it is made.
+    that share an id, or have none, are judged together.
     """
-    found = docs.select(F.col(id_col).alias("id"), F.explode(words(text_col)).alias("word")).join(F.broadcast(table), "word", "left")
+    found = docs.select(F.col(id_col).alias("id"), F.explode(words(text_col)).alias("word")).join(table, "word", "left")
     scores = [F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)) + F.lit(p) for i, p in enumerate(priors)]
     sums = found.groupBy("id").agg(F.count_if(F.col("word") != "").alias("tokens"), F.array(*scores).alias("scores"))
     shifted = F.transform("scores", lambda x: F.exp(x - F.array_max("scores")))
@@ -63,7 +66,8 @@ def fit_rates(members: DataFrame, shares: list[float], least_rate: float = 0.0,
     Rates start at 1 and never fall below ``least_rate``.  With 0 the corpus
     keeps its size.  With 1 nothing is lost: scarce domains are repeated, and
     the corpus grows until the most abundant domain fits its share.  A domain
-    without tokens cannot be filled and is left out of the targets.
+    without tokens cannot be filled and is left out of the targets.  Warns if
+    ``max_steps`` do not reach the targets.
     """
     size = len(shares)
     part = lambda i: F.col("tokens") * F.col("posterior")[i]
@@ -83,6 +87,8 @@ def fit_rates(members: DataFrame, shares: list[float], least_rate: float = 0.0,
         step = reduce(lambda a, b: a + b, (F.col("posterior")[i] * F.lit((now[i] - aim[i]) / have[i]) for i in open_domains))
         rated = rated.withColumn("rate", F.greatest(F.lit(float(least_rate)), F.col("rate") - step))
         now = rated.agg(*(F.sum(part(i) * F.col("rate")) for i in range(size))).first()
+    else:
+        warnings.warn(f"target shares not reached in {max_steps} steps: expected tokens {list(now)}, wanted {aim}")
     return rated
 
 
