@@ -21,9 +21,9 @@ from shelfwise.llm.storage import stored
 
 
 def quantized(vector_col: str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null if the vector or a component is null, infinite or not a number."""
+    """Each component times ``scale``, rounded down; null if the vector is null or empty, or a component is null, infinite or not a number."""
     fine = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return F.when(fine, F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(fine & (F.size(vector_col) > 0), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def _add(total: list[np.ndarray], more: list[np.ndarray], shift: int) -> None:
@@ -99,8 +99,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
     Both tables hold ``id_col`` and ``vector_col``.  The rows are dealt into
     blocks of about ``block_rows``, each indexed by one task, and every query
     goes to every block.  Rows without an id or with an unusable vector take no
-    part.  Of rows that repeat an id, the first in order counts.  All vectors
-    need the same length.
+    part.  Of rows that repeat an id, the first in order counts.  A query is
+    compared with the vectors of its own length.
     """
     def usable(rows: DataFrame) -> DataFrame:
         values = rows.select(F.col(id_col).cast("long").alias("id"), quantized(vector_col, scale).alias("vector"))
@@ -108,16 +108,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
 
     rows = stored(usable(vectors))
     blocks = max(1, round(rows.count() / block_rows))
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(0).alias("kind"), "id", "vector")
-    asked = usable(queries).select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1).alias("kind"), "id", "vector")
+    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.size("vector").alias("size"), F.lit(0).alias("kind"), "id", "vector")
+    asked = usable(queries).select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.size("vector").alias("size"), F.lit(1).alias("kind"), "id", "vector")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, waiting, index = None, [], None
         for batch in batches:
-            for (number, kind), part in batch.groupby(["block", "kind"], sort=True):
-                if number != block:
-                    block, waiting, index = number, [], None
-                if kind == 0:  # all of a block's rows come before its queries
+            for (*group, kind), part in batch.groupby(["block", "size", "kind"], sort=True):
+                if group != block:
+                    block, waiting, index = group, [], None
+                if kind == 0:  # all of a block's rows of one length come before the queries of that length
                     waiting.append((part["id"].to_numpy(), np.stack(part["vector"])))
                     continue
                 if index is None and waiting:
@@ -126,6 +126,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
                 if found:
                     yield pd.DataFrame({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]), "id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
 
-    best = dealt.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "kind").mapInPandas(run, "query_id long, id long, score long")
+    best = dealt.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "size", "kind").mapInPandas(run, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

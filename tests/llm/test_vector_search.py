@@ -24,6 +24,12 @@ def test_equals_all_products(spark, block_rows):
     assert got == want
 
 
+def test_vectors_of_other_lengths(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (2, []), (3, [0.5, 0.0]), (4, [2.0]), (5, [9.0, 9.0, 9.0])], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id, r.score) for r in vector_search.top_products(rows, rows, scale=2).collect()}
+    assert found == {(0, 3, 2), (3, 0, 2), (1, 4, 8), (4, 1, 8)}
+
+
 def test_few_rows_and_none(spark):
     two = spark.createDataFrame([(0, [0.0, -1.0]), (1, [0.0, 3.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, vector_search.top_products(two, two).collect())) == [(0, 1, 1, -3 * 256 * 256), (1, 1, 0, -3 * 256 * 256)]
