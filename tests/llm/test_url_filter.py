@@ -1,6 +1,8 @@
 """URL parts, rules and the spelling models, on addresses made up for the tests."""
 
 import random
+from collections import Counter
+from math import log
 
 import pytest
 
@@ -47,7 +49,31 @@ def test_every_string_is_kept(spark):
     want = {s[i - k : i + 1] for s in spelled for i in range(4, len(s)) for k in range(5)}
     assert len(want) > 50_000
     examples = spark.createDataFrame([(u, i % 2 == 0, 1) for i, u in enumerate(urls)], "url string, allowed boolean, times long")
-    assert {r.gram for r in url_filter.spelling_table(examples).collect()} == want
+    assert {r.gram for r in url_filter.spelling_table(examples)[0].collect()} == want
+
+
+def test_evidence_equals_a_plain_markov_model(spark):
+    rng = random.Random(8)
+    kinds = {True: ["".join(rng.choices("aab/", k=rng.randrange(1, 9))) for _ in range(40)], False: ["".join(rng.choices("abbc", k=rng.randrange(1, 9))) for _ in range(25)]}
+    seen = {kind: Counter() for kind in kinds}
+    for kind, urls in kinds.items():
+        for url in urls:
+            s = "^^^^" + url + "$"
+            seen[kind].update((s[i - k : i], s[i]) for i in range(4, len(s)) for k in range(5))
+
+    def chance(kind, context, char):
+        shorter = chance(kind, context[1:], char) if context else 1 / url_filter.CHARACTERS
+        total = sum(n for (c, _), n in seen[kind].items() if c == context)
+        return (seen[kind][context, char] + url_filter.SMOOTHING * shorter) / (total + url_filter.SMOOTHING)
+
+    examples = spark.createDataFrame([(u, kind, 1) for kind, urls in kinds.items() for u in urls], "url string, allowed boolean, times long")
+    new = ["aaz", "cab/", "", "zz", "a" * 40, *kinds[True][:5]]
+    urls = spark.createDataFrame([(u,) for u in new], "url string").distinct()
+    got = {r.url: r.evidence for r in url_filter.spelling_evidence(urls, *url_filter.spelling_table(examples)).collect()}
+    for url in new:
+        s = "^^^^" + url + "$"
+        ratios = [log(chance(True, s[i - 4 : i], s[i]) / chance(False, s[i - 4 : i], s[i])) for i in range(4, len(s))]
+        assert got[url] == pytest.approx(sum(ratios) / len(ratios))
 
 
 def test_empty_table(spark):
