@@ -25,9 +25,11 @@ from shelfwise.operators import (
     joins,
     layout,
     monitoring,
+    product_classes,
     quality,
     reach,
     reports,
+    sequences,
     stores,
 )
 from shelfwise.sources.landing import read_landed, read_lookup
@@ -623,6 +625,16 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return insights.products_bought_together(Landing(spark, root).transactions)
 
 
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Products that at least one in twenty clients buys one after the other over successive visits."""
+    return sequences.purchase_sequences(Landing(spark, root).transactions)
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's revenue, rank, cumulative share and class A, B or C."""
+    return product_classes.product_abc_classes(Landing(spark, root).single_lines)
+
+
 def repurchase_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Each client's chance to buy in the 90 days up to ``AS_OF``, judged from the time before."""
     return insights.repurchase_prediction(Landing(spark, root).transactions, "2026-01-15")
