@@ -2,13 +2,15 @@
 
 The ids of a segment are cut into blocks.  Each block is coded on its own from
 a fresh state, so any block can be read alone; all blocks advance together, one
-id per step, with NumPy.  Three predictions share the range of a step:
+id per step, with NumPy.  Three predictions are added up to one distribution
+over all ids for each step:
 
 * order 2: the id that last followed the two ids before, in this block;
 * order 1: the id that last followed the id before;
 * order 0: every id by its frequency in the segment.
 
-The shares of the first two follow how often each has been right lately.
+The weights of the first two follow how often each has been right in this block
+after the same two outcomes, hits or misses, as just now.
 All arithmetic is on whole numbers, so every machine decodes alike.
 """
 
@@ -22,7 +24,7 @@ import numpy as np
 U = np.uint64
 #: The range of a step is cut into 2 ** 8 shares of 2 ** ORDER0 parts.
 ORDER0, SHARES = 20, 256
-SLOTS = 1024
+SLOTS = 4096
 LEAST, WORD = U(1 << 32), U(32)
 
 
@@ -44,19 +46,48 @@ class _Predictor:
         self.at = np.arange(blocks) * SLOTS
         self.after_one, self.after_two = np.zeros((2, blocks * SLOTS), np.int32)
         self.before = self.last = np.zeros(blocks, np.int64)
-        self.right_one, self.right_two = np.full((2, blocks), 1 << 13, np.int64)  # out of 2 ** 16
+        self.row = np.arange(blocks) * 4
+        self.right_one, self.right_two = np.full((2, blocks * 4), 1 << 13, np.int64)  # out of 2 ** 16, by the last two outcomes
+        self.past_one = self.past_two = np.zeros(blocks, np.int64)
 
-    def expect(self):
+    def expect(self) -> None:
+        """Set the ids that order 1 and 2 expect, their weights as parts of the range, and what is left for order 0."""
         self.one = self.at + (self.last & (SLOTS - 1))
         self.two = self.at + ((self.before * 7919 + self.last * 31 >> 2) & (SLOTS - 1))
         self.guess_one, self.guess_two = self.after_one[self.one], self.after_two[self.two]
-        share_two = self.right_two >> 8
-        share_one = self.right_one * (SHARES - 1 - share_two) >> 16
-        return self.guess_two, self.guess_one, share_two, share_one
+        self.odds_one, self.odds_two = self.row + self.past_one, self.row + self.past_two
+        share_two = self.right_two[self.odds_two] >> 8
+        share_one = self.right_one[self.odds_one] * (SHARES - 1 - share_two) >> 16
+        self.rest = SHARES - share_two - share_one
+        self.weight_one, self.weight_two = share_one << ORDER0, share_two << ORDER0
+
+    def place(self, ids: np.ndarray, start0: np.ndarray, size0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each id's part of the range, in the order of the ids, from all three predictions."""
+        start = start0[ids] * self.rest + (ids > self.guess_one) * self.weight_one + (ids > self.guess_two) * self.weight_two
+        return start, size0[ids] * self.rest + (ids == self.guess_one) * self.weight_one + (ids == self.guess_two) * self.weight_two
+
+    def find(self, value: np.ndarray, start0: np.ndarray, size0: np.ndarray, id_at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The id whose part of the range holds ``value``, with the start and size of that part."""
+        above = self.guess_one > self.guess_two
+        both = (self.guess_one == self.guess_two) * self.weight_two
+        start_one = start0[self.guess_one] * self.rest + above * self.weight_two
+        start_two = start0[self.guess_two] * self.rest + (self.guess_two > self.guess_one) * self.weight_one
+        size_one = size0[self.guess_one] * self.rest + self.weight_one + both
+        size_two = size0[self.guess_two] * self.rest + self.weight_two
+        past_one, past_two = value - start_one, value - start_two
+        below = (past_one >= size_one) * self.weight_one + (past_two >= size_two) * self.weight_two
+        ids = id_at[np.minimum((value - below) // self.rest, len(id_at) - 1)]
+        start, size = start0[ids] * self.rest + below, size0[ids] * self.rest
+        for guess, past, at, wide in ((self.guess_two, past_two, start_two, size_two), (self.guess_one, past_one, start_one, size_one)):
+            among = np.flatnonzero((past >= 0) & (past < wide))
+            ids[among], start[among], size[among] = guess[among], at[among], wide[among]
+        return ids, start, size
 
     def learn(self, ids: np.ndarray) -> None:
-        self.right_one += ((ids == self.guess_one) * 65_000 - self.right_one) >> 4
-        self.right_two += ((ids == self.guess_two) * 65_000 - self.right_two) >> 4
+        hit_one, hit_two = ids == self.guess_one, ids == self.guess_two
+        for hit, right, odds in ((hit_one, self.right_one, self.odds_one), (hit_two, self.right_two, self.odds_two)):
+            right[odds] += (hit * 65_000 - right[odds]) >> 4
+        self.past_one, self.past_two = self.past_one << 1 & 2 | hit_one, self.past_two << 1 & 2 | hit_two
         self.after_one[self.one] = self.after_two[self.two] = ids
         self.before, self.last = self.last, ids
 
@@ -105,12 +136,8 @@ def encode(ids: np.ndarray, block: int = 4096) -> Segment:
 
     predictor, span = _Predictor(blocks), _Range(blocks)
     for x in steps:
-        guess_two, guess_one, share_two, share_one = predictor.expect()
-        rest = SHARES - share_two - share_one
-        two, one = (x == guess_two) & (share_two > 0), (x == guess_one) & (share_one > 0)
-        start = np.where(two, 0, np.where(one, share_two << ORDER0, (share_two + share_one << ORDER0) + start0[x] * rest))
-        size = np.where(two, share_two << ORDER0, np.where(one, share_one << ORDER0, size0[x] * rest))
-        span.narrow(span.width >> U(ORDER0 + 8), start, size)
+        predictor.expect()
+        span.narrow(span.width >> U(ORDER0 + 8), *predictor.place(x, start0, size0))
         span.move(write)
         predictor.learn(x)
     write(np.arange(blocks), span.low >> WORD)
@@ -136,16 +163,10 @@ def decode(segment: Segment) -> np.ndarray:
 
     predictor, span, steps = _Predictor(blocks), _Range(blocks), np.zeros((segment.block, blocks), "<u4")
     for place in range(segment.block):
-        guess_two, guess_one, share_two, share_one = predictor.expect()
-        both = share_two + share_one
-        rest = SHARES - both
+        predictor.expect()
         part = span.width >> U(ORDER0 + 8)
         value = np.minimum((code - span.low) // part, U((SHARES << ORDER0) - 1)).astype(np.int64)
-        two, one = value < share_two << ORDER0, value < both << ORDER0
-        x0 = id_at[np.maximum(value - (both << ORDER0), 0) // rest]
-        x = np.where(two, guess_two, np.where(one, guess_one, x0))
-        start = np.where(two, 0, np.where(one, share_two << ORDER0, (both << ORDER0) + start0[x0] * rest))
-        size = np.where(two, share_two << ORDER0, np.where(one, share_one << ORDER0, size0[x0] * rest))
+        x, start, size = predictor.find(value, start0, size0, id_at)
         span.narrow(part, start, size)
         span.move(read)
         predictor.learn(x)
