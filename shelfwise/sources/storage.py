@@ -94,6 +94,12 @@ def published_now(spark: SparkSession, root: str, prefix: str) -> dict[str, str]
     return {r["name"]: r["path"] for r in register.where(F.col("name").startswith(prefix)).groupBy("name").agg(F.max_by("path", "published_at").alias("path")).collect()}
 
 
+def latest_batch(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """Path of the table that a stream's last micro-batch published as ``<prefix><batch id>``, or None before the first."""
+    tables = published_now(spark, root, prefix)
+    return tables[max(tables, key=lambda name: int(name.removeprefix(prefix)))] if tables else None
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to a fresh folder and read it back, so that later steps start from files."""
     return read_table(df.sparkSession, write_table(df, f"{new_run_dir(df.sparkSession, job)}/staged"), df.schema)

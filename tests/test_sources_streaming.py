@@ -78,3 +78,9 @@ def test_stream_ingestion_resumes_without_repeats(spark):
     ingest.store_client_counts(lines, result, counts_cp).awaitTermination()
     got = {r["store_id"]: tuple(r)[1:] for r in ingest.current_store_counts(spark, result).collect()}
     assert got == {100: (1, 2, 4.0, 3), 101: (1, 1, 2.0, 2)}
+
+    # A later line replaces its store's row; the other store keeps its own.
+    out.where("store_id = 101").limit(1).selectExpr("* except (client_id, line_no)", "99L as client_id", "9 as line_no").select(*out.columns).write.mode("append").parquet(target)
+    ingest.store_client_counts(lines, result, counts_cp).awaitTermination()
+    got = {r["store_id"]: tuple(r)[1:] for r in ingest.current_store_counts(spark, result).collect()}
+    assert got == {100: (1, 2, 4.0, 3), 101: (2, 1, 3.0, 3)}
