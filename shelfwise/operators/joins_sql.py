@@ -67,3 +67,11 @@ seen AS (SELECT scope, store_id, days, client_id, coalesce(bool_or(age >= 0 AND
          FROM scoped, (VALUES (7), (30), (90), (365)) d (days) GROUP BY ALL)
 SELECT scope, store_id, days, count(*) FILTER (now) AS clients, count(*) FILTER (now AND before) AS returning_clients, count(*) FILTER (now OR before) AS either
 FROM seen GROUP BY scope, store_id, days"""
+
+WITHDRAW_INCOMPLETE_DROPS_SQL = f"""WITH {SINGLE_LINES},
+short AS (SELECT drop_id FROM drop_manifest m WHERE feed = 'transactions' AND row_count > (SELECT count(DISTINCT line_no) FROM tx_feed t WHERE t.drop_id = m.drop_id)),
+marked AS (SELECT *, drop_id NOT IN (SELECT drop_id FROM short) AS kept FROM bronze_transactions)
+SELECT store_id, transaction_date, count(*) AS lines_before, {sql_sum('quantity')} AS units_before, {sql_sum('spend')} AS revenue_before,
+       count(*) FILTER (kept) AS lines_after, coalesce({sql_sum('CASE WHEN kept THEN quantity END')}, 0) AS units_after,
+       {sql_sum('CASE WHEN kept THEN spend END')} AS revenue_after
+FROM marked GROUP BY ALL HAVING NOT bool_and(kept)"""

@@ -32,6 +32,7 @@ from shelfwise.operators import (
     sequences,
     stores,
 )
+from shelfwise.sources import withdrawal
 from shelfwise.sources.landing import read_landed, read_lookup
 from shelfwise.sources.storage import new_run_dir, publish, publish_view, published_now, published_paths, read_published, read_table, write_table
 from shelfwise.sources.typed import LINE, landed_state, typed_parts, typed_transactions
@@ -691,6 +692,21 @@ def user_visits(spark: SparkSession, root: str) -> DataFrame:
     return reach.user_visits(read_landed(spark, root, "events"))
 
 
+def withdraw_incomplete_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Take sales files that arrived cut short out of the stored sales, and show which stores and days change.
+
+    The withdrawn lines stay stored aside.  Once other files have landed, the sales
+    are stored anew, so a file that was sent again in full counts from then on.
+    """
+    land, state = Landing(spark, root), landed_state(spark, root)
+    sales, aside = f"silver/sales@{state}", f"silver/withdrawn_sales@{state}"
+    withdrawal.store_lines(spark, root, sales, land.single_lines)
+    manifest = land.raw("drop_manifest").where("feed = 'transactions'")
+    withdrawal.move_drops(spark, root, monitoring.incomplete_drops(land.raw("tx_feed"), manifest), sales, aside)
+    kept, withdrawn = (withdrawal.stored_lines(spark, root, name) for name in (sales, aside))
+    return monitoring.withdrawn_sales_report(kept, kept.limit(0) if withdrawn is None else withdrawn)
+
+
 # Exports and records ---------------------------------------------------------
 
 def customer_changes(spark: SparkSession, root: str, last_export: str = "2026-04-08", as_of: str = AS_OF) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDED = ("tx_feed", "client_feed", "product_feed", "store_feed", "brand_aliases", "drop_log", "events")
+LANDED = ("tx_feed", "client_feed", "product_feed", "store_feed", "brand_aliases", "drop_log", "drop_manifest", "events")
 
 
 def duckdb_rows(root: str, sql: str):
