@@ -6,6 +6,9 @@ in one insertion, deletion or replacement share a form with at most one characte
 left out; such forms are the blocks in which close addresses, and then the
 names behind them, meet.  Equal values are linked through one client each, so a
 value that many clients share adds one link per client.
+
+A text has about as many forms as characters.  Spark judges the size of the forms by that
+of the texts and would send them whole to every task, so their joins ask for a merge.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ def _equal(clients: DataFrame, column: str) -> DataFrame:
 def close_addresses(emails: DataFrame) -> DataFrame:
     """Pairs ``email, other`` (email < other) of distinct addresses one character apart."""
     forms = emails.select("email", F.explode(_forms("email")).alias("form"))
-    pairs = forms.join(forms.withColumnRenamed("email", "other"), "form").where("email < other").select("email", "other").distinct()
+    pairs = forms.join(forms.withColumnRenamed("email", "other").hint("merge"), "form").where("email < other").select("email", "other").distinct()
     return pairs.where(F.levenshtein("email", "other", 1) >= 0)
 
 
@@ -51,9 +54,9 @@ def client_links(clients: DataFrame) -> DataFrame:
     people = keep(plain.where("name IS NOT NULL AND email IS NOT NULL").groupBy("email", "name").agg(F.min("client_id").alias("client_id")))
     pairs = keep(close_addresses(people.select("email").distinct()))
     named = people.withColumn("form", F.explode(_forms("name")))
-    left = pairs.join(named, "email").select("email", "other", "form", F.col("name").alias("name_a"), F.col("client_id").alias("a"))
+    left = pairs.join(named.hint("merge"), "email").select("email", "other", "form", F.col("name").alias("name_a"), F.col("client_id").alias("a"))
     right = named.select(F.col("email").alias("other"), "form", F.col("name").alias("name_b"), F.col("client_id").alias("b"))
-    close = left.join(right, ["other", "form"]).where(F.levenshtein("name_a", "name_b", 1) >= 0).select("a", "b")
+    close = left.join(right.hint("merge"), ["other", "form"]).where(F.levenshtein("name_a", "name_b", 1) >= 0).select("a", "b")
     return _equal(plain, "account_id").union(_equal(plain, "email")).union(close).where("a <> b").distinct()
 
 

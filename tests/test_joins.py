@@ -85,3 +85,11 @@ def test_subtotals_count_exactly_at_each_level(spark):
     products, stores = spark.createDataFrame([(10, "x")], "product_id long, brand string"), spark.createDataFrame([(1, "super")], "store_id long, store_type string")
     got = {(r.level, r.brand, r.store_type): tuple(r[4:]) for r in reach.sales_subtotals(lines, products, stores).collect()}
     assert got["total", None, None] == (1, 3.0, 5.0, 2) and got["brand", None, None] == (1, 1.0, None, 1) and got["brand+store_type", "x", None] == (1, 1.0, 3.0, 1)
+
+
+def test_forms_are_not_broadcast(spark):
+    # a few made-up addresses: small tables, which Spark would broadcast
+    emails = spark.createDataFrame([("ann@x",), ("an@x",), ("bob@x",)], "email string")
+    close = matching.close_addresses(emails)
+    assert [tuple(r) for r in close.collect()] == [("an@x", "ann@x")]
+    assert "BroadcastExchange" not in close._jdf.queryExecution().executedPlan().toString()
