@@ -84,3 +84,14 @@ def test_stream_ingestion_resumes_without_repeats(spark):
     ingest.store_client_counts(lines, result, counts_cp).awaitTermination()
     got = {r["store_id"]: tuple(r)[1:] for r in ingest.current_store_counts(spark, result).collect()}
     assert got == {100: (1, 2, 4.0, 3), 101: (2, 1, 3.0, 3)}
+
+
+def test_a_small_batch_adds_one_file(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    at = dt.datetime(2026, 4, 1, 8)
+    rows = [(str(i), "10", "2026-04-01", "8", "0", "5", "2", "3.0", "100", i, 1, at) for i in range(50)]
+    _load(spark, f"{run}/landing", rows, 0)
+    stream = spark.readStream.schema(spark.createDataFrame([], RAW_SCHEMA).schema.add("load", "integer")).parquet(f"{run}/landing").drop("load")
+    ingest.ingest_transaction_drops(stream, f"{run}/bronze", f"{run}/cp").awaitTermination()
+    stored = spark.read.parquet(f"{run}/bronze")
+    assert stored.count() == 50 and stored.select("_metadata.file_path").distinct().count() == 1
