@@ -93,3 +93,10 @@ def test_forms_are_not_broadcast(spark):
     close = matching.close_addresses(emails)
     assert [tuple(r) for r in close.collect()] == [("an@x", "ann@x")]
     assert "BroadcastExchange" not in close._jdf.queryExecution().executedPlan().toString()
+
+
+def test_subtotals_deal_each_value_once(spark):
+    lines = spark.createDataFrame([(1, 1, 10, 1, 1.0, 2.0)], "transaction_id long, client_id long, product_id long, store_id long, quantity double, spend double").withColumn("transaction_date", F.lit("2025-01-01").cast("date"))
+    products, stores = spark.createDataFrame([(10, "x")], "product_id long, brand string"), spark.createDataFrame([(1, "super")], "store_id long, store_type string")
+    plan = reach.sales_subtotals(lines, products, stores)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "hashpartitioning(transaction_id" in plan and "hashpartitioning(client_id" in plan
