@@ -52,3 +52,8 @@ def test_merging_drops_one_at_a_time_equals_full_build(spark, odd_root):
     cols = ["client_id", *attrs, "first_seen", "last_seen"]
     assert sorted(map(tuple, full.select(cols).collect()), key=str) == sorted(
         map(tuple, merged.select(cols).collect()), key=str)
+
+
+def test_repeated_lines_are_shuffled_once(spark, small_root):
+    plan = jobs.duplicate_lines_by_drop(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Scan parquet") == 1
