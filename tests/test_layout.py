@@ -122,3 +122,14 @@ def test_rank_below_matches_counting(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(layout.rank_below(F.col("v"), cuts)).collect()]
     assert got == [bisect.bisect_left(cuts, v) for v in values]
+
+
+def test_numbering_rows_does_not_shuffle_them(spark):
+    df = spark.range(100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = layout._file_numbers(spark, df, 100, 2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
