@@ -4,10 +4,12 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import token_alignment as ta
 from shelfwise.llm.queries import tokenizer_file
+from shelfwise.llm.storage import small_batches, stored
 
 FILES = [tokenizer_file(name="byte_bpe_50k.json"), tokenizer_file(name="piece_bpe_32k.model")]
 ODD = [None, "", " ", "  two  spaces ", "a\n b\tc \r\n d", "café naïve 日本語 \U0001d518x", "ｆｕｌｌ width", "a▁b", "<|endoftext|> and </s> <s>", "it's they'll 'twas",
@@ -67,3 +69,32 @@ def test_text_ids_and_empty_tables(spark):
     got = ta.align(docs, *FILES, "name", "body").collect()
     assert [r.count_sum for r in got] == [2 * r.n_links for r in got] and {r.name for r in got} == {"k", None}
     assert ta.align(docs.limit(0), *FILES, "name", "body").count() == 0
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(400).selectExpr("id", "repeat('ab ', 20000) AS text").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    with small_batches(spark):
+        found = [r.size for r in stored(docs.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) > 24_000_000 and max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_many_new_words_are_aligned_at_once(monkeypatch):
+    words = ta.aligner(*FILES)
+    calls = []
+    monkeypatch.setattr(words, "known", {})
+    whole_batch = words._aligned
+    monkeypatch.setattr(words, "_aligned", lambda new, *ids: calls.append(set(new)) or whole_batch(new, *ids))
+    first = words.align({"one", "two", "a\x00b"})
+    assert words.align({"one", "three"})["one"] == first["one"] and calls == [{"one", "two", "a\x00b"}, {"three"}]
+
+
+def test_words_alone_and_together_are_aligned_alike(monkeypatch):
+    words = ta.aligner(*FILES)
+    monkeypatch.setattr(words, "known", {})
+    odd = {w for text in ODD for w in ta.words_of(text)} | {"\u2581", "a\u2581b"}
+    together = words.align(odd)
+    words.known.clear()
+    assert None in together.values() and all(words.align({w}) == {w: together[w]} for w in odd)
