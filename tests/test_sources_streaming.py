@@ -95,3 +95,7 @@ def test_a_small_batch_adds_one_file(spark):
     ingest.ingest_transaction_drops(stream, f"{run}/bronze", f"{run}/cp").awaitTermination()
     stored = spark.read.parquet(f"{run}/bronze")
     assert stored.count() == 50 and stored.select("_metadata.file_path").distinct().count() == 1
+
+
+def test_a_batch_is_written_by_all_cores_but_not_in_tiny_files():
+    assert [ingest.files_of(rows, 8) for rows in (1, 120_000, 1_000_000, 9_000_000)] == [1, 3, 8, 18]
