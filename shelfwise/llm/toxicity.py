@@ -20,7 +20,6 @@ import pickle
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,9 @@ DOUBT = 4.0
 #: A search starts with the terms that make up all but this share of the highest possible cosine, and takes in more if they do not settle it.
 FIRST_SHARES = (0.01, 0.002, 0.0)
 #: Distinct words whose terms a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Parts of the vocabulary whose postings are sorted one after the other, so that a worker never holds much more than the index.
+SLICES = 16
 #: Bytes of a fitted model in one row on its way to the driver.
 CHUNK = 1 << 20
 
@@ -48,34 +49,38 @@ def terms_of(word: str) -> list[int]:
 
 
 class _Hashes(dict):
-    """Word -> its terms, worked out on first sight."""
+    """Word -> the bytes of its terms, which take far less memory than a list of them; worked out on first sight."""
 
-    def __missing__(self, word: str) -> list[int]:
+    kind = np.uint64
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = self.terms(word)
+        found = self[word] = self.terms(word).tobytes()
         return found
 
-    def terms(self, word: str) -> list[int]:
-        return terms_of(word)
+    def terms(self, word: str) -> np.ndarray:
+        return np.array(terms_of(word), self.kind)
 
 
 class _Known(_Hashes):
     """Word -> the places of its terms in a sorted vocabulary; the last entry stands for no term."""
 
+    kind = np.int32
+
     def __init__(self, vocabulary: np.ndarray):
         self.vocabulary = vocabulary
 
-    def terms(self, word: str) -> list[int]:
+    def terms(self, word: str) -> np.ndarray:
         terms = np.array(terms_of(word), np.uint64)
         at = self.vocabulary.searchsorted(terms)
-        return at[self.vocabulary[at] == terms].tolist()
+        return at[self.vocabulary[at] == terms].astype(self.kind)
 
 
-def count_terms(text: str | None, terms: _Hashes, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def count_terms(text: str | None, terms: _Hashes) -> tuple[np.ndarray, np.ndarray]:
     """The different terms of a text in ascending order, and how often each occurs."""
     words = WORD.findall((text or "").lower())
-    return np.unique(np.fromiter(chain.from_iterable(map(terms.__getitem__, words)), kind), return_counts=True)
+    return np.unique(np.frombuffer(b"".join(map(terms.__getitem__, words)), terms.kind), return_counts=True)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +132,7 @@ class NearestExamples:
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The places of a text's known terms in the vocabulary, and how often each occurs."""
         self._invert()
-        return count_terms(text, self.known, np.int32)
+        return count_terms(text, self.known)
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = (1 + np.log(counts)) * self.weight[terms]
@@ -141,20 +146,29 @@ class NearestExamples:
         """Once in each process: weights and postings by term and example; a cell is what one term has in one block."""
         if hasattr(self, "known"):
             return
-        size = np.diff(self.vector_start)
-        weight = ((1 + np.log(self.vector_count)) * self.weight[self.vector_term]).astype(np.float32)
-        norm = np.sqrt(np.add.reduceat(weight.astype(np.float64) ** 2, self.vector_start[:-1])) if len(size) else np.zeros(0)
-        self.vector_weight = weight / np.repeat(np.maximum(norm, 1e-12), size).astype(np.float32)
-        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), size)
-        order = np.argsort(self.vector_term, kind="stable")
-        term, self.posting_example, self.posting_weight = self.vector_term[order], example[order], self.vector_weight[order]
-        block = self.posting_example // self.block
-        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        self.cell_block, self.cell_start = block[first], np.append(first, len(term))
-        self.cell_highest = np.maximum.reduceat(self.posting_weight, first) if len(first) else np.zeros(0)
-        self.term_start = np.searchsorted(term[first], np.arange(len(self.weight) + 1))
+        self.vector_weight = np.empty(len(self.vector_term), np.float32)
+        for part in map(slice, self.vector_start[:-1], self.vector_start[1:]):  # one by one, as whole arrays of the steps would take more room than the index
+            weight = ((1 + np.log(self.vector_count[part])) * self.weight[self.vector_term[part]]).astype(np.float32)
+            self.vector_weight[part] = weight / np.float32(max(np.sqrt((weight.astype(np.float64) ** 2).sum()), 1e-12))
+        del self.vector_count
+        small = np.min_scalar_type(len(self.ids))
+        self.posting_example, self.posting_weight = np.empty(len(self.vector_term), small), np.empty(len(self.vector_term), np.float32)
+        cells, done, step = [], 0, len(self.weight) // SLICES + 1
+        for low in range(0, len(self.weight), step):
+            at = np.flatnonzero((self.vector_term >= low) & (self.vector_term < low + step))
+            at = at[np.argsort(self.vector_term[at], kind="stable")]
+            term, example, weight = self.vector_term[at], np.searchsorted(self.vector_start, at, "right") - 1, self.vector_weight[at]
+            self.posting_example[done : done + len(at)], self.posting_weight[done : done + len(at)] = example, weight
+            block = example // self.block
+            first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            if len(first):
+                cells.append((term[first], block[first].astype(small), (first + done).astype(np.int32), np.maximum.reduceat(weight, first)))
+            done += len(at)
+        term, self.cell_block, starts, self.cell_highest = map(np.concatenate, zip(*cells)) if cells else np.zeros((4, 0), np.int32)
+        self.cell_start = np.append(starts, np.int32(done))
+        self.term_start = np.searchsorted(term, np.arange(len(self.weight) + 1))
         self.highest = np.zeros(len(self.weight))
-        np.maximum.at(self.highest, term[first], self.cell_highest)
+        np.maximum.at(self.highest, term, self.cell_highest)
         self.text = np.zeros(len(self.weight))  # one text's weights while it is compared
         self.known = _Known(self.vocabulary)
 

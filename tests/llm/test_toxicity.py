@@ -1,5 +1,7 @@
 """Nearest examples against plain cosines, and scores on odd rows.  All texts are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -88,3 +90,15 @@ def test_text_ids_and_no_examples(spark):
     out = toxicity.score(docs, toxicity.fit(docs, marks)).collect()
     assert all(e.id.startswith("d") for r in out for e in r.evidence) and any(r.evidence for r in out)
     assert toxicity.score(docs, toxicity.fit(docs, marks.limit(0))).count() == 40
+
+
+def test_index_is_built_without_much_more_memory_than_it_takes():
+    rng = np.random.default_rng(1)
+    counts = [(np.unique(rng.integers(0, 20_000, 300).astype(np.uint64)),) for _ in range(2000)]
+    model = NearestExamples(list(range(2000)), [(t, np.ones(len(t), np.int64)) for (t,) in counts], [i % 2 for i in range(2000)])
+    postings = len(model.vector_term)
+    tracemalloc.start()
+    model._invert()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 * postings  # bytes
