@@ -98,3 +98,11 @@ def test_words_alone_and_together_are_aligned_alike(monkeypatch):
     together = words.align(odd)
     words.known.clear()
     assert None in together.values() and all(words.align({w}) == {w: together[w]} for w in odd)
+
+
+def test_remembered_words_take_one_small_object_each(monkeypatch):
+    words = ta.aligner(*FILES)
+    monkeypatch.setattr(words, "known", {})
+    first = words.align({"one", "Überzug", "a\x00b"})
+    assert all(v is None or type(v) is bytes for v in words.known.values())
+    assert words.align(set(first)) == first
