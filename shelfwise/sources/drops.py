@@ -2,14 +2,17 @@
 
 Spark's CSV reader matches columns by position, so a file that lacks a middle
 column or lists columns in another order would shift values silently.  The
-reader therefore groups the files by their header (as recorded in the drop
-log), reads each group with a schema in that group's column order, checks
-every file's header line against it, and aligns the groups by name.
+reader therefore checks every file's header line against the header in the drop
+log, reads the files by position, and picks each value by its place in the file's
+header.  Files with equally many columns share one scan, however many orders of
+columns they have.
 """
 
 from __future__ import annotations
 
+import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import types as T
 from shelfwise.operators.cleaning import FEED_COLUMNS
 
 # CSV dialect of the landed files: comma separated, double-quote quoting and escaping.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "enforceSchema": "false",
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "enforceSchema": "true",
                "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -26,13 +29,31 @@ def _strip_scheme(path: str) -> str:
     return re.sub(r"^file:(//)?", "", path)
 
 
-def read_feed(spark: SparkSession, paths, header, line_breaks: bool = False) -> DataFrame:
-    """Read CSV files sharing one header, every column as text; empty fields are NULL.
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with the scheme and host that Spark puts before the paths of its files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
-    With ``line_breaks`` a quoted value may hold some; each file is then read by one task.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    return spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).schema(schema).csv(list(paths))
+
+def _check_headers(spark: SparkSession, root: str, headers: dict[str, list[str]]) -> None:
+    """Compare the first record of every file (empty files have none) with its listed header, in any case of letters."""
+    jvm = spark.sparkContext._jvm
+    path, reader, decoder = jvm.org.apache.hadoop.fs.Path, jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def check(name: str) -> None:
+        text = reader(decoder(fs.open(path(f"{root}/{name}")), "UTF-8"))
+        try:
+            lines = (line.removeprefix("\ufeff") + "\n" for line in iter(text.readLine, None) if line.strip())
+            found = next(csv.reader(lines), None)
+        finally:
+            text.close()
+        if found is not None and [c.lower() for c in found] != [c.lower() for c in headers[name]]:
+            raise ValueError(f"{name} has the columns {found}, but is listed with {headers[name]}")
+
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(check, headers):
+            pass
 
 
 def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str, line_breaks: bool = False) -> DataFrame:
@@ -40,29 +61,33 @@ def read_drops(spark: SparkSession, root: str, files: DataFrame, feed: str, line
 
     ``files`` lists the drops to read as ``(file_name, header)`` rows, with
     ``file_name`` relative to ``root`` and ``header`` the file's column names
-    in file order.  A column absent from a file is NULL for its lines.  A file
-    whose header holds none of the feed's columns is an error.
+    in file order.  A column absent from a file is NULL for its lines, and so are
+    empty fields.  A file whose header holds none of the feed's columns, names one
+    twice or is not the listed one is an error.  With ``line_breaks`` a quoted
+    value may hold some; each file is then read by one task.
     """
     known = FEED_COLUMNS[feed]
-    groups = (files.groupBy("header").agg(F.sort_array(F.collect_list("file_name")).alias("names"))
-                   .collect())
     base = root.rstrip("/")
-    prefix = _strip_scheme(base) + "/"
-    out = None
-    for g in groups:
-        header = list(g["header"])
+    headers = {r["file_name"]: list(r["header"]) for r in files.select("file_name", "header").collect()}
+    for file, header in headers.items():
         if not set(header) & set(known):
-            raise ValueError(f"{feed} files {list(g['names'])[:3]} carry none of the columns {list(known)}")
-        part = read_feed(spark, [f"{base}/{n}" for n in g["names"]], header, line_breaks)
-        path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-        part = part.select(
-            *[F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in known],
-            F.substring(path, len(prefix) + 1, 1 << 20).alias("file_name"),
-        )
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = ", ".join(f"{c} string" for c in known)
-        return spark.createDataFrame([], f"{schema}, file_name string")
+            raise ValueError(f"{feed} file {file} carries none of the columns {list(known)}")
+        if len({c.lower() for c in header}) < len(header):
+            raise ValueError(f"{feed} file {file} names a column twice: {header}")
+    _check_headers(spark, base, headers)
+    places = ", ".join(f"`{c}` int" for c in known)
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    name = F.substring(path, len(_strip_scheme(_qualified(spark, base))) + 2, 1 << 20)
+    out = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*known, "file_name")))
+    for width in sorted(set(map(len, headers.values()))):
+        group = {file: header for file, header in headers.items() if len(header) == width}
+        fields = [f"_{i}" for i in range(width)]
+        rows = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).schema(", ".join(f"{c} string" for c in fields)).csv([f"{base}/{file}" for file in group])
+        rows = rows.select(*fields, name.alias("file_name"))
+        found = [(file, *(header.index(c) + 1 if c in header else None for c in known)) for file, header in group.items()]
+        rows = rows.join(F.broadcast(spark.createDataFrame(found, f"file_name string, {places}")), "file_name")
+        out = out.unionByName(rows.select(*(F.elt(F.col(c), *fields).alias(c) for c in known), "file_name"))
     return out
 
 

@@ -43,6 +43,30 @@ def test_drop_without_known_columns_fails(spark):
         read_drops(spark, root, files, "transactions")
 
 
+def test_files_with_different_column_orders_share_a_scan(spark, tmp_path):
+    orders = [TX_HEADER[i:] + TX_HEADER[:i] for i in range(len(TX_HEADER))]
+    for i, order in enumerate(orders):
+        _write(f"{tmp_path}/{i}.csv", ",".join(order) + "\n" + ",".join(f"{c} {i}" for c in order) + "\n")
+    files = spark.createDataFrame([(f"{i}.csv", order) for i, order in enumerate(orders)], "file_name string, header array<string>")
+    lines = read_drops(spark, str(tmp_path), files, "transactions")
+    assert {tuple(r) for r in lines.collect()} == {(*(f"{c} {i}" for c in TX_HEADER), f"{i}.csv") for i in range(len(orders))}
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan csv") <= 2  # the final plan and the one it started from
+
+
+def test_drops_in_oddly_named_files(spark, tmp_path):
+    _write(f"{tmp_path}/a folder/b%20+é.csv", "transaction_id,spend\n1,2\n")
+    files = spark.createDataFrame([("b%20+é.csv", ["transaction_id", "spend"])], "file_name string, header array<string>")
+    row = read_drops(spark, f"{tmp_path}/a folder/", files, "transactions").first()
+    assert (row.transaction_id, row.spend, row.date, row.file_name) == ("1", "2", None, "b%20+é.csv")
+
+
+@pytest.mark.parametrize("listed", [["spend", "transaction_id"], ["transaction_id"], ["transaction_id", "Transaction_id"]])
+def test_drop_with_another_header_than_listed_fails(spark, tmp_path, listed):
+    _write(f"{tmp_path}/x.csv", "transaction_id,spend\n1,2\n")
+    with pytest.raises(ValueError):
+        read_drops(spark, str(tmp_path), spark.createDataFrame([("x.csv", listed)], "file_name string, header array<string>"), "transactions")
+
+
 RAW_SCHEMA = ("transaction_id string, client_id string, date string, hour string, minute string, "
               "product_id string, quantity string, spend string, store_id string, drop_id long, line_no int, "
               "loaded_at timestamp")
