@@ -40,56 +40,57 @@ class Segment(NamedTuple):
 
 
 class _Predictor:
-    """What order 1 and 2 expect next in each block, and their shares."""
+    """What order 1 and 2 expect next in each block, and their shares; arrays of both hold order 1 in their first row."""
 
     def __init__(self, blocks: int):
-        self.at = np.arange(blocks) * SLOTS
-        self.after_one, self.after_two = np.zeros((2, blocks * SLOTS), np.int32)
-        self.before = self.last = np.zeros(blocks, np.int64)
-        self.row = np.arange(blocks) * 4
-        self.right_one, self.right_two = np.full((2, blocks * 4), 1 << 13, np.int64)  # out of 2 ** 16, by the last two outcomes
-        self.past_one = self.past_two = np.zeros(blocks, np.int64)
+        self.at = np.arange(2 * blocks).reshape(2, blocks) * SLOTS
+        self.after = np.zeros(2 * blocks * SLOTS, np.int32)
+        self.context, self.last = np.zeros((2, blocks), np.int64), np.zeros(blocks, np.int64)
+        self.row = np.arange(2 * blocks).reshape(2, blocks) * 4
+        self.right = np.full(2 * blocks * 4, 1 << 13, np.int64)  # out of 2 ** 16, by the last two outcomes
+        self.past, self.weight = np.zeros((2, 2, blocks), np.int64)
 
     def expect(self) -> None:
         """Set the ids that order 1 and 2 expect, their weights as parts of the range, and what is left for order 0."""
-        self.one = self.at + (self.last & (SLOTS - 1))
-        self.two = self.at + ((self.before * 7919 + self.last * 31 >> 2) & (SLOTS - 1))
-        self.guess_one, self.guess_two = self.after_one[self.one], self.after_two[self.two]
-        self.odds_one, self.odds_two = self.row + self.past_one, self.row + self.past_two
-        share_two = self.right_two[self.odds_two] >> 8
-        share_one = self.right_one[self.odds_one] * (SHARES - 1 - share_two) >> 16
+        self.slot, self.odds = self.at + self.context, self.row + self.past
+        self.guess, self.was_right = self.after.take(self.slot), self.right.take(self.odds)
+        share_two = self.was_right[1] >> 8
+        share_one = self.was_right[0] * (SHARES - 1 - share_two) >> 16
         self.rest = SHARES - share_two - share_one
-        self.weight_one, self.weight_two = share_one << ORDER0, share_two << ORDER0
+        self.weight[0], self.weight[1] = share_one, share_two
+        self.weight <<= ORDER0
 
     def place(self, ids: np.ndarray, start0: np.ndarray, size0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the range, in the order of the ids, from all three predictions."""
-        start = start0[ids] * self.rest + (ids > self.guess_one) * self.weight_one + (ids > self.guess_two) * self.weight_two
-        return start, size0[ids] * self.rest + (ids == self.guess_one) * self.weight_one + (ids == self.guess_two) * self.weight_two
+        below, own = (ids > self.guess) * self.weight, (ids == self.guess) * self.weight
+        return start0.take(ids) * self.rest + below[0] + below[1], size0.take(ids) * self.rest + own[0] + own[1]
 
     def find(self, value: np.ndarray, start0: np.ndarray, size0: np.ndarray, id_at: np.ndarray) -> tuple[np.ndarray, ...]:
         """The id whose part of the range holds ``value``, with the start and size of that part."""
-        above = self.guess_one > self.guess_two
-        both = (self.guess_one == self.guess_two) * self.weight_two
-        start_one = start0[self.guess_one] * self.rest + above * self.weight_two
-        start_two = start0[self.guess_two] * self.rest + (self.guess_two > self.guess_one) * self.weight_one
-        size_one = size0[self.guess_one] * self.rest + self.weight_one + both
-        size_two = size0[self.guess_two] * self.rest + self.weight_two
-        past_one, past_two = value - start_one, value - start_two
-        below = (past_one >= size_one) * self.weight_one + (past_two >= size_two) * self.weight_two
-        ids = id_at[np.minimum((value - below) // self.rest, len(id_at) - 1)]
-        start, size = start0[ids] * self.rest + below, size0[ids] * self.rest
-        for guess, past, at, wide in ((self.guess_two, past_two, start_two, size_two), (self.guess_one, past_one, start_one, size_one)):
-            among = np.flatnonzero((past >= 0) & (past < wide))
-            ids[among], start[among], size[among] = guess[among], at[among], wide[among]
+        other = self.guess[::-1]
+        starts = start0.take(self.guess) * self.rest + (self.guess > other) * self.weight[::-1]
+        sizes = size0.take(self.guess) * self.rest + self.weight
+        sizes[0] += (self.guess[0] == self.guess[1]) * self.weight[1]
+        past = value - starts
+        after = past >= sizes
+        below = after * self.weight
+        below = below[0] + below[1]
+        ids = id_at.take((value - below) // self.rest, mode="clip")
+        start, size = start0.take(ids) * self.rest + below, size0.take(ids) * self.rest
+        among = (past >= 0) > after
+        for order in (1, 0):  # where both expect the same id, the part of order 1 is the whole one
+            for found, guessed in ((ids, self.guess), (start, starts), (size, sizes)):
+                np.copyto(found, guessed[order], where=among[order])
         return ids, start, size
 
     def learn(self, ids: np.ndarray) -> None:
-        hit_one, hit_two = ids == self.guess_one, ids == self.guess_two
-        for hit, right, odds in ((hit_one, self.right_one, self.odds_one), (hit_two, self.right_two, self.odds_two)):
-            right[odds] += (hit * 65_000 - right[odds]) >> 4
-        self.past_one, self.past_two = self.past_one << 1 & 2 | hit_one, self.past_two << 1 & 2 | hit_two
-        self.after_one[self.one] = self.after_two[self.two] = ids
-        self.before, self.last = self.last, ids
+        hit = ids == self.guess
+        self.right[self.odds] = self.was_right + ((hit * 65_000 - self.was_right) >> 4)
+        self.past = self.past << 1 & 2 | hit
+        self.after[self.slot] = ids
+        self.context[0], self.context[1] = ids, self.last * 7919 + ids * 31 >> 2
+        self.context &= SLOTS - 1
+        self.last = ids.astype(np.int64)
 
 
 class _Range:
